@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.seasons import restrict_features
+from panelcast.operators.seasons import name_array, restrict_features
 from panelcast.session import bounded_broadcast
 
 MAX_BROADCAST_ASSIGNMENT = 1_000_000
@@ -52,14 +52,19 @@ def add_lag_strict(panel: DataFrame) -> DataFrame:
     return panel.withColumn("lag_value", F.when(n == 1, F.max("value").over(w)))
 
 
-def complete_rows(lagged: DataFrame, kept: list[str]) -> DataFrame:
+REQUIRED = ("value", "lag_value", "lat", "lon", "elev", "county", "year")
+
+
+def complete_rows(lagged: DataFrame, kept: list[str], required: tuple[str, ...] = REQUIRED) -> DataFrame:
     """Rows with no missing field: label, lag, position, county, year and every kept feature."""
     cond = F.lit(True)
-    for c in ("value", "lag_value", "lat", "lon", "elev", "county", "year"):
+    for c in required:
         cond = cond & F.col(c).isNotNull()
-    for k in kept:
-        cond = cond & F.col("features")[k].isNotNull()
-    return lagged.filter(cond)
+    # One size test over the map instead of a term per feature keeps the filter small enough
+    # for whole-stage code generation with hundreds of features.
+    names = name_array(kept)
+    present = F.map_filter("features", lambda k, v: v.isNotNull() & F.array_contains(names, k))
+    return lagged.filter(cond & (F.size(present) == len(kept)))
 
 
 def _with_max_year(df: DataFrame) -> DataFrame:

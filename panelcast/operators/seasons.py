@@ -126,6 +126,27 @@ def kept_features(completeness: DataFrame) -> list[str]:
     return sorted(r[0] for r in completeness.filter("kept").select("feature").collect())
 
 
+def name_array(names: list[str]):
+    """A constant array of names, folded to one literal (a comma never occurs in a feature name)."""
+    if not names:
+        return F.array().cast("array<string>")
+    return F.split(F.lit(",".join(names)), ",")
+
+
 def restrict_features(df: DataFrame, kept: list[str]) -> DataFrame:
-    keep = F.array(*[F.lit(k) for k in kept]) if kept else F.array().cast("array<string>")
+    keep = name_array(kept)
     return df.withColumn("features", F.map_filter("features", lambda k, v: F.array_contains(keep, k)))
+
+
+def feature_values(features, kept: list[str]):
+    """Values of the kept features as an array in ``kept`` (sorted) order.
+
+    Rows of a built panel hold exactly the kept keys, so sorting the entries by key lines the
+    values up with the names without a per-name map lookup; a row that breaks the invariant fails.
+    """
+    entries = F.array_sort(F.map_entries(features))
+    keys = F.transform(entries, lambda e: e["key"])
+    vals = F.transform(entries, lambda e: e["value"])
+    return F.when(keys == name_array(kept), vals).otherwise(
+        F.raise_error(F.lit("feature map does not hold exactly the kept features")).cast("array<double>")
+    )

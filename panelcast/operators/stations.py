@@ -19,8 +19,9 @@ LOCATED_COLUMNS = ["stid", "lat", "lon", "elev", "begints", "endts", "county", "
 # station for counties without one, or every active station.
 MODES = ("Ignore", "Nearest", "all")
 
-# Grid cell edge (miles) for the nearest-station search, and the largest block radius (cells)
-# searched before the few remaining counties are compared with every station.
+# Fallback grid cell edge (miles) for the nearest-station search when no station density is
+# known, and the largest block radius (cells) searched before the few remaining counties are
+# compared with every station.
 NEAREST_CELL_MILES = 30.0
 NEAREST_MAX_RADIUS_CELLS = 8
 # Counties still unresolved after the grid search are broadcast only below this count.
@@ -106,10 +107,26 @@ def _with_cell(df: DataFrame, lat: str, lon: str, h: float, prefix: str) -> Data
     return df.withColumns({f"{prefix}i{a}": F.floor(F.col(f"{prefix}u{a}") / h) for a in "xyz"})
 
 
+def _cell_from_density(pts: DataFrame) -> float:
+    """Cell edge (unit-sphere chord) about twice the mean station spacing over their bounding box,
+    so that most counties resolve in the first probe."""
+    u = geo.unit_vector(F.col("lat"), F.col("lon"))
+    row = pts.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[(F.max(c) - F.min(c)).alias(f"d{i}") for i, c in enumerate(u)],
+    ).first()
+    n = row["n"] or 0
+    if n == 0:
+        return geo.chord_from_miles(NEAREST_CELL_MILES)
+    spans = sorted(float(row[f"d{i}"] or 0.0) for i in range(3))
+    area = max(spans[1] * spans[2], 1e-12)
+    return min(max(2.0 * (area / n) ** 0.5, geo.chord_from_miles(1.0)), 2.0)
+
+
 def nearest_station(
     uncovered: DataFrame,
     active: DataFrame,
-    cell_miles: float = NEAREST_CELL_MILES,
+    cell_miles: float | None = None,
     max_radius_cells: int = NEAREST_MAX_RADIUS_CELLS,
 ) -> DataFrame:
     """The nearest active station to each uncovered county centre (ties to the smaller id).
@@ -120,8 +137,9 @@ def nearest_station(
     k * h is final. Unresolved counties double k; the few left after the largest block are
     compared with every station via a size-checked broadcast.
     """
-    h = geo.chord_from_miles(cell_miles)
-    st = _with_cell(active.select("stid", "lat", "lon").dropDuplicates(["stid"]), "lat", "lon", h, "s_")
+    pts = persist_small(active.select("stid", "lat", "lon").dropDuplicates(["stid"]))
+    h = geo.chord_from_miles(cell_miles) if cell_miles else _cell_from_density(pts)
+    st = _with_cell(pts, "lat", "lon", h, "s_")
     pending = _with_cell(
         uncovered.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
             "countyfp", "county", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")
@@ -192,17 +210,31 @@ def fill_coverage(first: DataFrame, nearest: DataFrame | None, active: DataFrame
 
 
 def station_assignment(located: DataFrame, centroids: DataFrame, codes: DataFrame, mode: str = "Nearest") -> DataFrame:
-    """Assignment table for a coverage mode (see ``MODES``)."""
+    """Assignment table for a coverage mode (see ``MODES``), persisted.
+
+    The located-station, centroid and active-station tables are dimension-sized and read by
+    several of the steps below, so they are persisted for the duration of the build.
+    """
     if mode not in MODES:
         raise ValueError(f"unknown coverage mode {mode!r}; expected one of {MODES}")
-    active = active_stations(located)
+    held = [persist_small(located)]
+    active = persist_small(active_stations(held[0]))
+    held.append(active)
     if mode == "all":
-        return active.select(
+        out = active.select(
             "countyfp", "county", "stid", "lat", "lon", "elev",
             F.lit(False).alias("is_borrowed"), F.lit(None).cast("double").alias("distance_miles"),
         )
-    first = one_station_per_region(active)
-    if mode == "Ignore":
-        return fill_coverage(first, None, active)
-    nearest = nearest_station(uncovered_regions(codes, active, centroids), active)
-    return fill_coverage(first, nearest, active)
+    else:
+        first = one_station_per_region(active)
+        if mode == "Ignore":
+            out = fill_coverage(first, None, active)
+        else:
+            cen = persist_small(centroids)
+            held.append(cen)
+            nearest = nearest_station(uncovered_regions(codes, active, cen), active)
+            out = fill_coverage(first, nearest, active)
+    out = persist_small(out)
+    for h in held:
+        h.unpersist()
+    return out

@@ -33,16 +33,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a result is reused by many jobs.
 
-    Uses a reliable checkpoint when the cluster names a checkpoint folder, so a lost executor
-    does not force recomputation from the raw scan; otherwise persists to memory and disk,
-    which Spark rebuilds from lineage if blocks are lost.
+    When the cluster names a checkpoint folder, the result is written there as a Parquet table
+    (computed once, columnar, and safe from lost executors) and read back; otherwise it is
+    persisted to memory and disk, which Spark rebuilds from lineage if blocks are lost.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
     if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
+        path = f"{root}/panelcast/materialized-{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
