@@ -92,25 +92,38 @@ def min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def lasso_coordinate_descent(sxx: np.ndarray, sxy: np.ndarray, alpha: float, tol: float = 1e-13,
                              max_iter: int = 100_000) -> np.ndarray:
-    """Minimise 1/2 w'Sxx w - Sxy'w + alpha |w|_1 (the centred Lasso objective) by coordinate descent."""
+    """Minimise 1/2 w'Sxx w - Sxy'w + alpha |w|_1 (the centred Lasso objective) by coordinate descent.
+
+    Active-set strategy: full sweeps alternate with sweeps over the non-zero coordinates until
+    those converge; the solve ends when a full sweep changes nothing beyond ``tol``.
+    """
     p = len(sxy)
     w = np.zeros(p)
     diag = np.diag(sxx).copy()
     grad = sxy.copy()  # sxy - sxx w, kept up to date
-    for _ in range(max_iter):
+
+    def sweep(idx) -> float:
         biggest = 0.0
-        for j in range(p):
+        for j in idx:
             if diag[j] <= 0.0:
                 continue
             rho = grad[j] + diag[j] * w[j]
             new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
             delta = new - w[j]
             if delta != 0.0:
-                grad -= sxx[:, j] * delta
+                grad[:] -= sxx[:, j] * delta
                 w[j] = new
                 biggest = max(biggest, abs(delta))
-        if biggest < tol:
+        return biggest
+
+    everything = range(p)
+    for _ in range(max_iter):
+        if sweep(everything) < tol:
             break
+        active = np.flatnonzero(w)
+        for _ in range(max_iter):
+            if sweep(active) < tol:
+                break
     return w
 
 
