@@ -255,9 +255,12 @@ class SelectorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        idx = F.array(*[F.lit(int(i) + 1) for i in self.getOrDefault(self.indices)])
+        # One element_at per kept position, outside any lambda: the design column is then
+        # referenced many times, so the optimizer computes it once instead of inlining the
+        # whole encoding into a per-element lambda.
         src = F.col(self.getOrDefault(self.featuresCol))
-        return df.withColumn(self.getOrDefault(self.outputCol), F.transform(idx, lambda i: F.element_at(src, i)))
+        picked = F.array(*[F.element_at(src, int(i) + 1) for i in self.getOrDefault(self.indices)])
+        return df.withColumn(self.getOrDefault(self.outputCol), picked)
 
 
 class ArrayToVector(Model, DefaultParamsReadable, DefaultParamsWritable):

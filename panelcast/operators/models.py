@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -72,7 +73,18 @@ def make_pipeline(algo: str, kept: list[str], params: dict | None = None, seed:
 
 
 def fit(algo: str, train: DataFrame, kept: list[str], params: dict | None = None, seed: int = DEFAULT_SEED) -> PipelineModel:
-    return make_pipeline(algo, kept, params, seed).fit(train)
+    """Fit preprocessing, persist the encoded design once, then fit the regressor on it.
+
+    Iterative learners read their input many times; without the persisted design every pass
+    would re-evaluate the encoding expressions.
+    """
+    prep = Pipeline(stages=preprocessing(kept)).fit(train)
+    design = prep.transform(train).select("county", "year", "value", "x_sel").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg = Pipeline(stages=regressor_stages(algo, params, seed)).fit(design)
+    finally:
+        design.unpersist()
+    return PipelineModel(stages=[*prep.stages, *reg.stages])
 
 
 def encoder_of(model: PipelineModel) -> FeatureEncoderModel:

@@ -341,3 +341,23 @@ def forecast_current_season(spark: SparkSession, base: str) -> DataFrame:
     out = loaded.transform(scoring).select("county", F.col("year").cast("int"), "lag_value", "prediction")
     write_table(out, f"{root}/forecast")
     return spark.read.parquet(f"{root}/forecast")
+
+
+def shapley_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Rank the forest's selected features by mean absolute Shapley attribution over test rows.
+
+    Preprocessing fitted on the train split is reused; the background is the encoded train rows.
+    """
+    from panelcast.operators import explain
+
+    t = Training(spark, base)
+    model = t.fit("forest", dict(models.FOREST_DEFAULTS))
+    n_prep = 2
+    prep = PipelineModel(stages=model.stages[:n_prep])
+    scorer = PipelineModel(stages=model.stages[n_prep:])
+    names = models.selected_names(model)
+    keys = ["year", "county", "value", "x_sel"]
+    background = materialize(prep.transform(t.train).select(*keys))
+    test = prep.transform(t.test).select(*keys)
+    phi = materialize(explain.shapley_values(scorer, test, background, names))
+    return explain.importance(phi)
