@@ -183,11 +183,27 @@ class GridResult:
     best: int = 0
 
 
-def grid_search(folds: list[PreparedFold], algo: str, grid: list[dict], seed: int = models.DEFAULT_SEED) -> GridResult:
-    """Score every candidate by mean negative fold MSE; the best is rank 1, earliest on ties."""
+def require_all_folds(folds: list[PreparedFold], what: str) -> None:
+    """A failed fold makes every candidate's mean null, so a search over such folds fails at once."""
+    bad = [pf.fold for pf in folds if pf.train is None]
+    if bad:
+        raise RuntimeError(
+            f"every {what} candidate fails cross-validation: fold(s) {bad} test counties absent from their training rows"
+        )
+
+
+def grid_search(folds: list[PreparedFold], algo: str, grid: list[dict], seed: int = models.DEFAULT_SEED,
+                keep_failed: bool = False) -> GridResult:
+    """Score every candidate by mean negative fold MSE; the best is rank 1, earliest on ties.
+
+    With ``keep_failed`` the per-fold scores of every candidate are computed even when a fold
+    failed (for the cross-validation table); otherwise such a search fails before fitting.
+    """
+    if not keep_failed:
+        require_all_folds(folds, algo)
     scores = [score_candidate(folds, algo, p, seed) for p in grid]
     means = [mean_or_none([None if s.test_mse is None else -s.test_mse for s in sc]) for sc in scores]
-    if all(m is None for m in means):
+    if all(m is None for m in means) and not keep_failed:
         raise RuntimeError(f"every {algo} candidate failed cross-validation")
     ranks = rank_scores(means)
     best = min(range(len(grid)), key=lambda i: (ranks[i], i))

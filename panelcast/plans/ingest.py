@@ -13,6 +13,48 @@ from panelcast.sources import landed
 from panelcast.sources.sinks import read_written, write_table
 
 
+# Feed rows whose day text parses, before the daily cutoff.
+PARSED_DAYS_SQL = """
+SELECT station, CAST(try_strptime(day, '%Y/%m/%d') AS DATE) AS day,
+       gdd_50_86, high, low, precip, era5land_srad, era5land_soilt4_avg, era5land_soilm4_avg, received_at
+FROM daily_obs
+WHERE regexp_full_match(day, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}')
+  AND try_strptime(day, '%Y/%m/%d') IS NOT NULL
+  AND CAST(try_strptime(day, '%Y/%m/%d') AS DATE) < DATE '2024-08-01'
+"""
+
+_NUM = "'^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
+
+
+def _typed(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), {_NUM}) THEN CAST(trim({c}) AS DOUBLE) END AS {c}"
+
+
+def _bad(c: str) -> str:
+    return (f"(CASE WHEN {c} IS NOT NULL AND NOT (trim({c}) = '' OR upper(trim({c})) IN ('M', 'NAN')) "
+            f"AND NOT regexp_matches(trim({c}), {_NUM}) THEN 1 ELSE 0 END)")
+
+
+# Feed rows with every measure as a double and a count of fields holding bad text.
+TYPED_FEED_SQL = f"""
+SELECT station, day,
+       CASE WHEN lower(CAST(gdd_50_86 AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE gdd_50_86 END AS gdd_50_86,
+       CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE high END AS high,
+       CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE low END AS low,
+       CASE WHEN lower(CAST(precip AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE precip END AS precip,
+       {_typed('era5land_srad')}, {_typed('era5land_soilt4_avg')}, {_typed('era5land_soilm4_avg')},
+       received_at,
+       CAST({_bad('era5land_srad')} + {_bad('era5land_soilt4_avg')} + {_bad('era5land_soilm4_avg')} AS INTEGER) AS bad_fields
+FROM daily_obs
+"""
+
+# One row per feed row and text measure holding bad text.
+BAD_FEED_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT station, day, received_at, '{c}' AS measure, {c} AS raw_value FROM daily_obs WHERE {_bad(c)} = 1"
+    for c in ("era5land_srad", "era5land_soilt4_avg", "era5land_soilm4_avg")
+)
+
+
 def ingest_landed_files(spark: SparkSession, base: str) -> DataFrame:
     """Parse downloads: write rows, quarantined lines and per-file status, return the rows.
 

@@ -214,12 +214,13 @@ def grid_search(spark: SparkSession, base: str) -> DataFrame:
 def cv_results(spark: SparkSession, base: str) -> DataFrame:
     """Per-candidate fold scores of the least-squares grid (fit_intercept true / false)."""
     t = Training(spark, base)
-    res = _grid(t, "linear", LINEAR_GRID)
+    res = tuning.grid_search(t.folds(), "linear", LINEAR_GRID, keep_failed=True)
     return spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
 
 
-def _adaptive(t: Training, seed: int = models.DEFAULT_SEED):
-    folds = t.folds()
+def _adaptive(t: Training, seed: int = models.DEFAULT_SEED, folds=None):
+    folds = t.folds() if folds is None else folds
+    tuning.require_all_folds(folds, "adaptive-search")
     rng = np.random.default_rng(seed)
     space = [(n, d) for n in range(ADAPTIVE_BOUNDS[0][0], ADAPTIVE_BOUNDS[0][1] + 1)
              for d in range(ADAPTIVE_BOUNDS[1][0], ADAPTIVE_BOUNDS[1][1] + 1)]
@@ -277,7 +278,7 @@ def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
 def save_experiment(spark: SparkSession, base: str) -> DataFrame:
     """Refit the rank-1 least-squares candidate, save it as experiment 0, reload and compare."""
     t = Training(spark, base)
-    res = _grid(t, "linear", LINEAR_GRID)
+    res = tuning.grid_search(t.folds(), "linear", LINEAR_GRID, keep_failed=True)
     model = t.fit("linear", LINEAR_GRID[res.best])
     root = work_dir(spark, "experiments")
     experiments.save(model, root, 0, spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA))
@@ -292,6 +293,7 @@ def run_experiment(spark: SparkSession, base: str) -> DataFrame:
     """Training job: tune each family by time-ordered CV, refit, save and evaluate on both splits."""
     t = Training(spark, base)
     folds = t.folds()
+    tuning.require_all_folds(folds, "grid")
     root = work_dir(spark, "run_experiment")
     rows = []
 
@@ -312,7 +314,7 @@ def run_experiment(spark: SparkSession, base: str) -> DataFrame:
         res = tuning.grid_search(folds, algo, grid)
         cv = spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
         finish(number, algo, grid[res.best], res.mean_test[res.best], cv)
-    trials, best = _adaptive(t)
+    trials, best = _adaptive(t, folds=folds)
     n, d = trials[best][0]
     finish(10, "forest", {"n_estimators": n, "max_depth": d}, trials[best][1], None)
     return spark.createDataFrame(

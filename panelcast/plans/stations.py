@@ -12,6 +12,16 @@ from panelcast.session import work_dir
 from panelcast.sources.sinks import read_written, write_table
 
 
+# County list with one trailing ' County' removed and the name trimmed.
+REGION_CODES_SQL = """
+SELECT countyfp,
+       trim(CASE WHEN suffix(countyname, ' County')
+                 THEN left(countyname, length(countyname) - 7)
+                 ELSE countyname END) AS county
+FROM county_codes
+"""
+
+
 def read_region_codes(spark: SparkSession, base: str) -> DataFrame:
     """County code list with names stripped of the trailing ' County'."""
     return regions.region_codes(table(spark, base, "county_codes"))

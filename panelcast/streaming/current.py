@@ -28,6 +28,31 @@ CURRENT_COLUMNS = ["station", "day", *config.MEASURES, "received_at"]
 STATS_KEYS = ("station", "season", "week", "measure")
 
 
+# The feed's current record per station and day: the row received last.
+CURRENT_FEED_SQL = """
+WITH parsed AS (
+  SELECT station, CAST(try_strptime(day, '%Y/%m/%d') AS DATE) AS day,
+         CASE WHEN lower(CAST(gdd_50_86 AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE gdd_50_86 END AS gdd_50_86,
+         CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(precip AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE precip END AS precip,
+         CASE WHEN regexp_matches(trim(era5land_srad), '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+              THEN CAST(trim(era5land_srad) AS DOUBLE) END AS era5land_srad,
+         CASE WHEN regexp_matches(trim(era5land_soilt4_avg), '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+              THEN CAST(trim(era5land_soilt4_avg) AS DOUBLE) END AS era5land_soilt4_avg,
+         CASE WHEN regexp_matches(trim(era5land_soilm4_avg), '^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+              THEN CAST(trim(era5land_soilm4_avg) AS DOUBLE) END AS era5land_soilm4_avg,
+         received_at
+  FROM daily_obs
+  WHERE regexp_full_match(day, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') AND try_strptime(day, '%Y/%m/%d') IS NOT NULL
+)
+SELECT station, day, gdd_50_86, high, low, precip, era5land_srad, era5land_soilt4_avg, era5land_soilm4_avg,
+       received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY station, day ORDER BY received_at DESC) AS rn FROM parsed)
+WHERE rn = 1
+"""
+
+
 def latest_in_batch(batch: DataFrame) -> DataFrame:
     """Feed rows of one batch reduced to the latest receipt per station and day."""
     cand = obs.feed_candidates(batch)
