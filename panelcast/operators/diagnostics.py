@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SQUARED = F.pow(F.col("residuals"), 2)
+
+
+def _squared():
+    return F.pow(F.col("residuals"), 2)
 
 
 def residuals(predictions: DataFrame, split: str = "test") -> DataFrame:
@@ -29,7 +32,7 @@ def residual_matrix(res: DataFrame, years: list[int]) -> DataFrame:
 
 
 def mse_by_region(res: DataFrame) -> DataFrame:
-    return res.groupBy("county").agg(F.count(F.lit(1)).alias("n"), F.avg(SQUARED).alias("mse")).orderBy("mse")
+    return res.groupBy("county").agg(F.count(F.lit(1)).alias("n"), F.avg(_squared()).alias("mse")).orderBy("mse")
 
 
 def residual_spread(res: DataFrame) -> DataFrame:
@@ -46,4 +49,4 @@ def residual_spread(res: DataFrame) -> DataFrame:
 
 
 def mse_by_year(res: DataFrame) -> DataFrame:
-    return res.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg(SQUARED).alias("mse")).orderBy("year")
+    return res.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.avg(_squared()).alias("mse")).orderBy("year")

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from panelcast.operators import models
 from panelcast.session import persist_small
 
-ORDER = (F.col("year"), F.col("county"), F.col("value").asc_nulls_first())
-
-
 def with_positions(train: DataFrame) -> DataFrame:
     """Add ``position`` 0..n-1 in (year, county, value nulls first) order without a global sort:
     a row number within each year plus the count of rows in earlier years."""
