@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from panelcast import config
 from panelcast.functions import geo
 from panelcast.operators.regions import assign_region, region_codes
-from panelcast.session import bounded_broadcast, persist_small
+from panelcast.session import bounded_broadcast, materialize, persist_small
 
 LOCATED_COLUMNS = ["stid", "lat", "lon", "elev", "begints", "endts", "county", "countyfp"]
 
@@ -20,12 +20,8 @@ LOCATED_COLUMNS = ["stid", "lat", "lon", "elev", "begints", "endts", "county", "
 MODES = ("Ignore", "Nearest", "all")
 
 # Fallback grid cell edge (miles) for the nearest-station search when no station density is
-# known, and the largest block radius (cells) searched before the few remaining counties are
-# compared with every station.
+# known.
 NEAREST_CELL_MILES = 30.0
-NEAREST_MAX_RADIUS_CELLS = 8
-# Counties still unresolved after the grid search are broadcast only below this count.
-MAX_BROADCAST_COUNTIES = 100_000
 # County centroid tables are broadcast for the all-pairs distance table only below this count.
 MAX_BROADCAST_CENTROIDS = 100_000
 
@@ -123,70 +119,69 @@ def _cell_from_density(pts: DataFrame) -> float:
     return min(max(2.0 * (area / n) ** 0.5, geo.chord_from_miles(1.0)), 2.0)
 
 
-def nearest_station(
-    uncovered: DataFrame,
-    active: DataFrame,
-    cell_miles: float | None = None,
-    max_radius_cells: int = NEAREST_MAX_RADIUS_CELLS,
-) -> DataFrame:
+def nearest_station(uncovered: DataFrame, active: DataFrame, cell_miles: float | None = None) -> DataFrame:
     """The nearest active station to each uncovered county centre (ties to the smaller id).
 
-    Exact grid search in 3-D unit-vector space: stations are keyed by cube cell; each county
-    probes the block of cells within k of its own cell through an equi-join. Any station outside
-    that block is more than k * h away in straight-line distance, so a best candidate within
-    k * h is final. Unresolved counties double k; the few left after the largest block are
-    compared with every station via a size-checked broadcast.
+    Exact multi-level grid search in 3-D unit-vector space. At cell edge ``h`` stations are keyed
+    by cube cell and each county probes the 27 cells around its own through an equi-join; any
+    station outside that block is more than ``h`` away in straight-line distance, so a best
+    candidate within ``h`` is final. Unresolved counties retry with the edge doubled; once the
+    edge reaches the sphere's diameter the block holds every station, so every county resolves.
+    Each level joins 27 probes per pending county with one row per station: no pair table.
     """
     pts = persist_small(active.select("stid", "lat", "lon").dropDuplicates(["stid"]))
     h = geo.chord_from_miles(cell_miles) if cell_miles else _cell_from_density(pts)
-    st = _with_cell(pts, "lat", "lon", h, "s_")
+    st = _with_cell(pts, "lat", "lon", 1.0, "s_")
     pending = _with_cell(
         uncovered.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
             "countyfp", "county", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")
         ),
         "c_lat",
         "c_lon",
-        h,
+        1.0,
         "c_",
     )
     dist = geo.haversine_miles(F.col("c_lat"), F.col("c_lon"), F.col("lat"), F.col("lon"))
     chord = F.sqrt(sum(F.pow(F.col(f"c_u{a}") - F.col(f"s_u{a}"), 2) for a in "xyz"))
     best = F.min_by(F.struct("stid", "distance_miles", "chord"), F.struct("distance_miles", "stid"))
+    offsets = F.sequence(F.lit(-1), F.lit(1))
 
-    def search(cand: DataFrame) -> DataFrame:
-        return (
+    found: list[DataFrame] = []
+    st = persist_small(st)
+    pending = persist_small(pending)
+    left = pending.count()
+    while left:
+        whole_sphere = h >= 2.0
+        keyed = st.withColumns({f"k{a}": F.floor(F.col(f"s_u{a}") / h) for a in "xyz"})
+        probes = pending
+        for a in "xyz":
+            probes = probes.withColumn("off", F.explode(offsets))
+            probes = probes.withColumn(f"k{a}", F.floor(F.col(f"c_u{a}") / h) + F.col("off")).drop("off")
+        cand = probes.join(keyed, ["kx", "ky", "kz"])
+        res = (
             cand.withColumn("distance_miles", dist)
             .withColumn("chord", chord)
             .groupBy("countyfp", "county")
             .agg(best.alias("b"))
             .select("countyfp", "county", "b.stid", "b.distance_miles", "b.chord")
         )
-
-    found: list[DataFrame] = []
-    st = persist_small(st)
-    pending = persist_small(pending)
-    k = 1
-    while pending.limit(1).count() > 0 and k <= max_radius_cells:
-        probes = pending
-        for a in "xyz":
-            probes = probes.withColumn("off", F.explode(F.sequence(F.lit(-k), F.lit(k))))
-            probes = probes.withColumn(f"s_i{a}", F.col(f"c_i{a}") + F.col("off")).drop("off")
-        cand = probes.join(st, ["s_ix", "s_iy", "s_iz"])
-        res = persist_small(search(cand).filter(F.col("chord") <= F.lit(k * h * (1 - 1e-12))))
+        if not whole_sphere:
+            res = res.filter(F.col("chord") <= F.lit(h * (1 - 1e-12)))
+        res = persist_small(res)
         found.append(res.drop("chord"))
-        pending = persist_small(pending.join(res.select("countyfp"), "countyfp", "left_anti"))
-        k *= 2
-    left = pending.limit(MAX_BROADCAST_COUNTIES + 1).count()
-    if left:
-        if left > MAX_BROADCAST_COUNTIES:
-            raise RuntimeError(f"{left} counties unresolved by the grid search; raise cell_miles")
-        found.append(search(st.crossJoin(F.broadcast(pending))).drop("chord"))
-    out = found[0] if found else None
-    for f in found[1:]:
-        out = out.unionByName(f)
-    if out is None:
+        if whole_sphere:
+            break
+        # Written and read back: each level's pending set would otherwise carry the plans of all
+        # earlier levels, a tree that doubles per level.
+        pending = materialize(pending.join(res.select("countyfp"), "countyfp", "left_anti"))
+        left = pending.count()
+        h *= 2
+    if not found:
         spark = uncovered.sparkSession
         return spark.createDataFrame([], "countyfp bigint, county string, stid string, distance_miles double")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
     return out.select("countyfp", "county", "stid", "distance_miles")
 
 

@@ -156,6 +156,12 @@ def test_nearest_station_matches_brute_force(spark):
     rnd = random.Random(3)
     st = [(f"s{i:03d}", 40 + rnd.random() * 4, -96 + rnd.random() * 6) for i in range(60)]
     cs = [(i, f"c{i}", -96 + rnd.random() * 6, 40 + rnd.random() * 4) for i in range(25)]
+    # Odd rows: a county on the far side of the globe (resolved only once the cell spans the
+    # sphere), one near Hawaii (several doublings), and two stations at one spot (tie to the
+    # smaller id).
+    cs += [(100, "antipode", 84.0, -42.0), (101, "islands", -157.8, 21.3)]
+    st += [("t2", 41.0, -90.0), ("t1", 41.0, -90.0)]
+    cs += [(102, "tie", -90.0, 41.0)]
     act = spark.createDataFrame(st, "stid string, lat double, lon double")
     unc = spark.createDataFrame(cs, "countyfp bigint, county string, lon double, lat double")
     got = {r["countyfp"]: r["stid"] for r in stations.nearest_station(unc, act).collect()}
@@ -166,4 +172,10 @@ def test_nearest_station_matches_brute_force(spark):
         return 2 * 3958.7613 * math.asin(math.sqrt(h))
 
     want = {c: min(st, key=lambda s: (hav(lat, lon, s[1], s[2]), s[0]))[0] for c, _, lon, lat in cs}
-    assert got == want
+    assert got == want and got[102] == "t1"
+
+
+def test_nearest_station_skips_counties_without_centre(spark):
+    act = spark.createDataFrame([("s1", 41.0, -90.0)], "stid string, lat double, lon double")
+    unc = spark.createDataFrame([(1, "a", -91.0, 41.0), (2, "no shape", None, None)], "countyfp bigint, county string, lon double, lat double")
+    assert [(r["countyfp"], r["stid"]) for r in stations.nearest_station(unc, act).collect()] == [(1, "s1")]
