@@ -11,41 +11,27 @@ from pyspark.sql import functions as F
 WORK_DIR_CONF = "panelcast.work.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that all machines share: spark.checkpoint.dir, else the warehouse folder."""
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (conf or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, under the shared work or checkpoint folder."""
     root = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "no shared folder for job output: set spark.checkpoint.dir or " + WORK_DIR_CONF
-        )
     return f"{root.rstrip('/')}/panelcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a result is reused by many jobs.
 
-    When the cluster names a checkpoint folder, the result is written there as a Parquet table
-    (computed once, columnar, and safe from lost executors) and read back; otherwise it is
-    persisted to memory and disk, which Spark rebuilds from lineage if blocks are lost.
+    The result is written to the shared folder as a Parquet table (computed once, columnar, and
+    safe from lost executors) and read back.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root:
-        path = f"{root}/panelcast/materialized-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    path = f"{checkpoint_root(df.sparkSession)}/panelcast/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def persist_small(df: DataFrame) -> DataFrame:
