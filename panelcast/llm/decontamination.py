@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.spans import span_hashes, text_bytes
+from panelcast.llm.spans import slices, span_hashes, text_bytes
 
 WINDOW = 8
 MIN_LITERALS = 4
@@ -142,8 +142,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, w
 
         def search(tables: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for whole in tables:
-                for at in range(0, whole.num_rows, 1000):
-                    batch = whole.slice(at, 1000)
+                for batch in slices(whole, 1):
                     row, item, share, verbatim = zip(*found, strict=True) if (found := questions.found(batch.column(1), coverage)) else ((), (), (), ())
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64()), pa.array(verbatim, pa.bool_())],
@@ -161,8 +160,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
 
         def clean(tables: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for whole in tables:
-                for at in range(0, whole.num_rows, 1000):
-                    batch = whole.slice(at, 1000)
+                for batch in slices(whole, column):
                     keep = np.ones(batch.num_rows, bool)
                     keep[[row for row, *_ in questions.found(batch.column(column), coverage)]] = False
                     yield batch.filter(pa.array(keep))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.spans import slices
+
 PROFILE = 300
 UNKNOWN = "und"
 
@@ -56,7 +58,7 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", sample: int = 3000,
     drawn = labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tables:
+        for batch in (part for table in tables for part in slices(table, 1, 1 << 20)):
             rows = batch.to_pylist()
             for lang in sorted({r["lang"] for r in rows}):
                 codes, times = np.unique(np.concatenate([ngrams(r["text"]) for r in rows if r["lang"] == lang]), return_counts=True)

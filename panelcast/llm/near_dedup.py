@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.spans import Words, mix
+from panelcast.llm.spans import Words, mix, slices
 from panelcast.session import materialize
 
 RUN = 5
@@ -74,8 +74,7 @@ def signatures(row: np.ndarray, run: np.ndarray, times: np.ndarray, rows: int, s
 
 def _sign(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in tables:
-        for start in range(0, whole.num_rows, 1000):
-            batch = whole.slice(start, 1000)
+        for batch in slices(whole, 1):
             row, run, times, n = bags(batch.column(1))
             bag = np.zeros(n, np.uint64)
             np.add.at(bag, row, mix(run ^ mix(times.astype(np.uint64))))
@@ -93,8 +92,8 @@ def _sign(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bag_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in tables:
-        for start in range(0, whole.num_rows, 1000):
-            row, run, times, n = bags(whole.slice(start, 1000).column(0))
+        for batch in slices(whole, 0):
+            row, run, times, n = bags(batch.column(0))
             bag = np.zeros(n, np.uint64)
             np.add.at(bag, row, mix(run ^ mix(times.astype(np.uint64))))
             short = np.repeat((run >> np.uint64(32)).astype(np.uint32), times)

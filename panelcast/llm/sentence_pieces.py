@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from panelcast.llm.spans import slices
+
 WORD = re.compile(r"(?<=[^\s▁])(?= [^\s▁])")
 REMEMBERED = 500_000
 NEVER = -np.inf
@@ -192,8 +194,7 @@ def encode(docs: DataFrame, model_file: str, giant: int = 100_000, chunk: int =
     def whole(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model_file)
         for table in tables:
-            for at in range(0, table.num_rows, 1000):
-                batch = table.slice(at, 1000)
+            for batch in slices(table, 1):
                 ids = [None if t is None else pieces.encode(t) for t in batch.column(1).to_pylist()]
                 cut = np.concatenate([[0], np.cumsum([len(i or b"") // 4 for i in ids])]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(i or b"" for i in ids), np.int32))
@@ -216,8 +217,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def restore(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = _pieces(model_file).plain
         for table in tables:
-            for at in range(0, table.num_rows, 200):
-                batch = table.slice(at, 200)
+            for at in range(0, table.num_rows, 32):
+                batch = table.slice(at, 32)
                 ids = batch.column(1).to_pylist()
                 texts = plain.decode([i or [] for i in ids]) if ids else []
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([None if i is None else t for i, t in zip(ids, texts, strict=True)], pa.string())], ["doc_id", "ids", "text"])

@@ -7,6 +7,8 @@ span of any length costs the same.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +33,17 @@ def text_bytes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts with about `most_bytes` of text each, so that working memory stays bounded."""
+    if batch.num_rows:
+        _, offsets = text_bytes(batch.column(column))
+        part = offsets[:-1] // most_bytes
+        cut = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cut[:-1], cut[1:], strict=True):
+            for at in range(a, b, 2000):
+                yield batch.slice(at, min(2000, b - at))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over the whole value."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Encoding, Tokenizer
 
+from panelcast.llm.spans import slices
+
 PIECE = re.compile(r"(?<=\S)(?= \S)")
 REMEMBERED = 500_000
 
@@ -84,8 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512, huge: i
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(tokenizer_file)
         for whole in tables:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in slices(whole, 1):
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 counts = np.array(_count(tokenizer, known, [t if len(t) <= huge else "" for t in texts]), np.int64)
                 for i, text in enumerate(texts):
