@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
 def is_missing_token(trimmed: Column) -> Column:
     """True for the feed's missing-value tokens: empty, 'M' or 'NaN' in any case."""
     return (trimmed == F.lit("")) | (F.upper(trimmed).isin("M", "NAN"))
@@ -20,13 +23,13 @@ def is_decimal(trimmed: Column) -> Column:
 
 def measure_from_text(raw: Column) -> Column:
     """Double value of a text measure; null for missing tokens and for bad text."""
-    t = F.trim(raw)
+    t = F.btrim(raw, F.lit(WHITE_SPACE))
     return F.when(is_decimal(t), t.cast("double"))
 
 
 def is_bad_text(raw: Column) -> Column:
     """True when non-null text is neither a missing-value token nor a decimal number."""
-    t = F.trim(raw)
+    t = F.btrim(raw, F.lit(WHITE_SPACE))
     return raw.isNotNull() & ~is_missing_token(t) & ~is_decimal(t)
 
 

@@ -80,7 +80,10 @@ def _range_stats(long: DataFrame) -> DataFrame:
 
 
 def _bin(v, lo, w):
-    return F.least(F.floor((v - lo) / w).cast("int") + 1, F.lit(N_BINS))
+    """The bin whose printed edges hold the value: the division may land one bin off, the comparison settles it."""
+    near = F.floor((v - lo) / w).cast("int") + 1
+    moved = near + (v >= lo + near * w).cast("int") - (v < lo + (near - 1) * w).cast("int")
+    return F.greatest(F.least(moved, F.lit(N_BINS)), F.lit(1))
 
 
 def histogram(long: DataFrame) -> DataFrame:

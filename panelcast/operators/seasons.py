@@ -127,10 +127,8 @@ def kept_features(completeness: DataFrame) -> list[str]:
 
 
 def name_array(names: list[str]):
-    """A constant array of names, folded to one literal (a comma never occurs in a feature name)."""
-    if not names:
-        return F.array().cast("array<string>")
-    return F.split(F.lit(",".join(names)), ",")
+    """A constant array of names, folded to one literal."""
+    return F.lit(names) if names else F.array().cast("array<string>")
 
 
 def restrict_features(df: DataFrame, kept: list[str]) -> DataFrame:

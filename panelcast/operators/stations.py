@@ -49,8 +49,8 @@ def active_stations(
     located: DataFrame, start: dt.date = config.REQUEST_START, end: dt.date = config.REQUEST_END
 ) -> DataFrame:
     """Located stations whose record covers the whole period; a null start makes a station inactive."""
-    s = F.lit(dt.datetime.combine(start, dt.time())).cast(T.TimestampNTZType())
-    e = F.lit(dt.datetime.combine(end, dt.time())).cast(T.TimestampNTZType())
+    # from text, since a Python datetime would be read in the session's time zone
+    s, e = (F.lit(f"{day.isoformat()} 00:00:00").cast(T.TimestampNTZType()) for day in (start, end))
     keep = (
         F.col("stid").isNotNull()
         & (F.col("begints") <= s)

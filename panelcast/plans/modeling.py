@@ -12,6 +12,7 @@ from panelcast.operators import models, tuning
 from panelcast.operators.encoding import FeatureEncoder, ONEHOT_PREFIX, STD_PREFIX
 from panelcast.operators.models import params_json
 from panelcast.operators.panel import REQUIRED, complete_rows
+from panelcast.operators.seasons import name_array
 from panelcast.plans import panel as pp
 from panelcast.session import materialize, work_dir
 from panelcast.sources import experiments
@@ -94,7 +95,7 @@ def encode_features(spark: SparkSession, base: str) -> DataFrame:
     t = Training(spark, base)
     enc = FeatureEncoder(mapKeys=t.kept).fit(t.train)
     names = enc.feature_names()
-    lit_names = F.split(F.lit(",".join(names)), ",")
+    lit_names = name_array(names)
     df = enc.transform(t.rows)
     return df.select(*PRED_KEYS, F.posexplode("x").alias("i", "x")).select(
         *PRED_KEYS, F.element_at(lit_names, F.col("i") + 1).alias("feature"), "x"
@@ -220,7 +221,7 @@ def cv_results(spark: SparkSession, base: str) -> DataFrame:
 
 def _adaptive(t: Training, seed: int = models.DEFAULT_SEED, folds=None):
     folds = t.folds() if folds is None else folds
-    tuning.require_all_folds(folds, "adaptive-search")
+    doomed = any(pf.train is None for pf in folds)  # then no trial can get an objective, so none is fitted
     rng = np.random.default_rng(seed)
     space = [(n, d) for n in range(ADAPTIVE_BOUNDS[0][0], ADAPTIVE_BOUNDS[0][1] + 1)
              for d in range(ADAPTIVE_BOUNDS[1][0], ADAPTIVE_BOUNDS[1][1] + 1)]
@@ -231,22 +232,23 @@ def _adaptive(t: Training, seed: int = models.DEFAULT_SEED, folds=None):
             cand = left[int(rng.integers(len(left)))]
         else:
             cand = tuning.propose_tpe(space, trials, rng, ADAPTIVE_BOUNDS)
-        sc = tuning.score_candidate(folds, "forest", {"n_estimators": cand[0], "max_depth": cand[1]}, seed)
+        sc = [] if doomed else tuning.score_candidate(folds, "forest", {"n_estimators": cand[0], "max_depth": cand[1]}, seed)
         trials.append((cand, tuning.objective([s.test_mse for s in sc])))
     ok = [(v, i) for i, (_, v) in enumerate(trials) if v is not None]
-    if not ok:
-        raise RuntimeError("every adaptive-search trial failed")
-    best = min(ok)[1]
-    return trials, best
+    return trials, min(ok)[1] if ok else None
 
 
 def adaptive_search(spark: SparkSession, base: str) -> DataFrame:
-    """20 seeded trials over forest size and depth; the best is refit and saved as experiment 10."""
+    """20 seeded trials over forest size and depth; the best is refit and saved as experiment 10.
+
+    A trial fails, with a null objective, if a fold tests a county that its training rows lack. If all fail, none is saved.
+    """
     t = Training(spark, base)
     trials, best = _adaptive(t)
-    n, d = trials[best][0]
-    model = t.fit("forest", {"n_estimators": n, "max_depth": d})
-    experiments.save(model, work_dir(spark, "adaptive_search"), 10)
+    if best is not None:
+        n, d = trials[best][0]
+        model = t.fit("forest", {"n_estimators": n, "max_depth": d})
+        experiments.save(model, work_dir(spark, "adaptive_search"), 10)
     rows = [(i, c[0], c[1], v, i == best) for i, (c, v) in enumerate(trials)]
     return spark.createDataFrame(rows, "trial int, n_estimators int, max_depth int, objective double, is_best boolean")
 
@@ -333,7 +335,7 @@ def forecast_current_season(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "forecast")
     experiments.save(model, root, 0, kept=t.kept)
     loaded, kept = experiments.load(root, 0), experiments.load_kept(root, 0)
-    latest = t.rows.groupBy("county").agg(F.max_by("value", "year").alias("lag_value"))
+    latest = t.rows.groupBy("county").agg(F.max_by("value", F.struct("year", "value")).alias("lag_value"))
     scoring = (
         t.build.static.filter(F.col("season") == season)
         .select("county", F.col("season").alias("year"), "lat", "lon", "elev", "features")

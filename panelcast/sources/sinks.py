@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.geo import mercator_to_lonlat
+
 
 def _guard(path: str, inputs: tuple[str, ...]) -> None:
     norm = path.rstrip("/")
@@ -37,10 +39,13 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def write_geojson_lines(df: DataFrame, path: str, geometry: str, properties: list[str], inputs=()) -> str:
-    """Line-delimited GeoJSON: one Feature per row, polygon rings as [lon, lat] pairs or metres."""
+    """Line-delimited GeoJSON: one Feature per row, each ring a polygon of its own as [lon, lat] pairs.
+
+    The rings come in Web Mercator metres, as GeoJSON needs degrees. A row without a shape keeps a null geometry.
+    """
     _guard(path, inputs)
     coords = F.transform(
-        F.col(geometry), lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"]))
+        mercator_to_lonlat(F.col(geometry)), lambda ring: F.array(F.transform(ring, lambda p: F.array(p["lon"], p["lat"])))
     )
     feature = F.to_json(
         F.struct(
@@ -48,9 +53,10 @@ def write_geojson_lines(df: DataFrame, path: str, geometry: str, properties: lis
             F.struct(*[F.col(c) for c in properties]).alias("properties"),
             F.when(
                 F.col(geometry).isNotNull(),
-                F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates")),
+                F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")),
             ).alias("geometry"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     df.select(feature.alias("value")).write.mode("overwrite").text(path)
     return path
