@@ -125,8 +125,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Documents are in one group if a chain of pairs joins them, each at least `similarity` alike.
     Texts with equal bags count as one text from the start. In each band, the texts that agree
-    are compared with the first of them; those that differ from it are compared again among
-    themselves and with the others of other groups, until every band is settled.
+    are compared with the first of them. Those that stay outside its group are compared with
+    changing partners, until a pass joins nothing more. A text whose only link is to one that
+    already joined the group can be missed; comparing all pairs would grow with the group's square.
 
     A text without words resembles nothing and is a group of its own, as is a null text. Repeated rows are
     copies of each other. An empty table gives an empty result.
@@ -149,24 +150,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     links = materialize(alike(open_.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))))
     roots = materialize(connected_components(links))
-    strays = _strays(open_, roots)
-    if strays.limit(1).count():
-        links = links.union(materialize(alike(strays)))
+    step = 0
+    while (found := materialize(alike(_strays(open_, roots, step)))).limit(1).count():
+        links, step = links.union(found), step + 1
         roots = materialize(connected_components(links))
     grouped = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     classes = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return grouped.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
-def _strays(open_: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) that agree in a band although a is not in the group of the band's pivot, and b is in another group than a."""
+def _strays(open_: DataFrame, roots: DataFrame, step: int) -> DataFrame:
+    """Pairs (a, b) of different groups in one band, where a is not in the group of the band's pivot.
+
+    Each such a gets at most two partners a band: another stray, and any text of the band. Both
+    change with every step and the second with the band, so the pairs grow with the rows and not with their square.
+    """
     root = roots.withColumnRenamed("root", "group")
     placed = open_.join(root, "node", "left").withColumn("group", F.coalesce("group", "node"))
     pivots = root.select(F.col("node").alias("pivot"), F.col("group").alias("pivot_group"))
-    placed = placed.join(pivots, "pivot", "left").withColumn("pivot_group", F.coalesce("pivot_group", "pivot"))
-    left = placed.where("group != pivot_group").select("band", F.col("node").alias("a"), F.col("group").alias("a_group"))
-    right = placed.where("node != pivot").select("band", F.col("node").alias("b"), "group")
-    return left.join(right, "band").where("a_group != group").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    placed = materialize(placed.join(pivots, "pivot", "left").withColumn("pivot_group", F.coalesce("pivot_group", "pivot")))
+    strays = placed.where("group != pivot_group")
+    pick = lambda rows, *by: rows.groupBy("band").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(step), *by)).alias("b"))
+    partners = pick(strays).union(pick(placed, "band"))
+    pairs = strays.select("band", F.col("node").alias("a"), "group").join(partners, "band").where("group != b.group")
+    return pairs.select(F.greatest("a", "b.node").alias("a"), F.least("a", "b.node").alias("b")).distinct()
 
 
 def near_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
