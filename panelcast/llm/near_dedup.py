@@ -24,6 +24,7 @@ from panelcast.session import materialize
 RUN = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
+SLOTS = 1 << 20
 
 
 def bags(texts: pa.ChunkedArray | pa.Array, run: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -120,14 +121,75 @@ def _numbered(bag: np.ndarray) -> np.ndarray:
     return bag.astype(np.uint64) << np.uint64(32) | (at - first).astype(np.uint64)
 
 
+def _count_runs(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(SLOTS, np.int64)
+    for batch in tables:
+        for bag in batch.column(0):
+            np.add.at(seen, _slot(_numbered(np.frombuffer(bag.as_py(), np.uint32))), 1)
+    slot = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(seen[slot])], ["slot", "times"])
+
+
+def _slot(runs: np.ndarray) -> np.ndarray:
+    return (mix(runs) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def rare_runs(held: DataFrame, similarity: float) -> DataFrame:
+    """The rarest runs of each bag, so many that two bags that are similar enough share one.
+
+    Of two bags with `similarity`, the larger has at most that share of its runs outside the
+    other. With all runs in one order, rarest first, both beginnings must therefore meet; for the
+    smaller bag a shorter beginning will do (`brief`). Rarity is counted in SLOTS counters, whatever
+    the number of texts: runs that share a counter only seem more frequent.
+    """
+    counted = held.select("bag").mapInArrow(_count_runs, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(SLOTS, np.int32)
+    times[counted.column("slot").to_numpy()] = np.minimum(counted.column("times").to_numpy(), (1 << 31) - 1)
+
+    def rarest(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tables:
+            for at, bag in enumerate(batch.column(1)):
+                runs = _numbered(np.frombuffer(bag.as_py(), np.uint32))
+                often, n = times[_slot(runs)], len(runs)
+                first = np.lexsort((runs, often))[: n - int(np.ceil(similarity * n - 1e-9)) + 1]
+                brief = np.arange(len(first)) <= n - int(np.ceil(2 * similarity / (1 + similarity) * n - 1e-9))
+                shared = often[first] > 1
+                first, brief = first[shared], brief[shared]
+                same = batch.slice(at, 1).take(pa.array(np.zeros(len(first), np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[first].view(np.int64)), same.column(0), same.column(2), same.column(3), pa.array(np.full(len(first), n)), pa.array(brief)],
+                    ["run", "node", "group", "members", "size", "brief"],
+                )
+
+    return held.select("node", "bag", "group", "members").mapInArrow(rarest, "run long, node long, group long, members long, size long, brief boolean")
+
+
+def _left_over(open_: DataFrame, roots: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that may still be similar, for bands with more than one group.
+
+    Two texts are paired if they share one of their rarest runs and their sizes allow it. For
+    each run, only texts outside its largest group look for partners.
+    """
+    groups = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root").select("node", F.col("root").alias("group"), "members")
+    placed = open_.where("size > 2").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    nodes = placed.join(mixed, "band", "left_semi").select("node", "group", F.coalesce("members", F.lit(1).cast("long")).alias("members")).distinct()
+    rare = materialize(rare_runs(materialize(held.join(nodes, "node")), similarity))
+    largest = rare.groupBy("run").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
+    outside = rare.join(largest, "run").where("group != largest")
+    may_match = F.expr(f"""x.run = y.run and x.group != y.group and least(x.size, y.size) >= {similarity} * greatest(x.size, y.size) - 1e-6
+        and (x.size > y.size or x.brief) and (y.size > x.size or y.brief)""")
+    return outside.alias("x").join(rare.alias("y"), may_match).select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, class_id (the smallest id of its group) and class_size.
 
     Documents are in one group if a chain of pairs joins them, each at least `similarity` alike.
-    Texts with equal bags count as one text from the start. In each band, the texts that agree
-    are compared with the first of them. Those that stay outside its group are compared with
-    changing partners, until a pass joins nothing more. A text whose only link is to one that
-    already joined the group can be missed; comparing all pairs would grow with the group's square.
+    Texts with equal bags count as one text from the start. In each band, the texts that agree are
+    compared with one of them, which settles most groups at a cost that grows with their size.
+    Texts that are still in different groups are then compared wherever their rarest runs allow
+    the similarity, so no link is lost among them.
 
     A text without words resembles nothing and is a group of its own, as is a null text. Repeated rows are
     copies of each other. An empty table gives an empty result.
@@ -136,8 +198,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = materialize(own.mapInArrow(_sign, "doc_id long, node long, bands array<long>"))
     nodes = signed.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("band"))
-    first = members.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").select("band", "pivot")
-    open_ = materialize(members.join(first, "band").select("band", "node", "pivot"))
+    # the least node once the band's bits are mixed in, so that every band picks another
+    pick = F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("least")
+    first = members.groupBy("band").agg(pick, F.count(F.lit(1)).alias("size")).where("size > 1")
+    open_ = materialize(members.join(first, "band").select("band", "node", F.col("least").bitwiseXOR(F.col("band")).alias("pivot"), "size"))
 
     wanted = signed.join(open_.select("node").distinct(), "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct()
     texts = own.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
@@ -146,36 +210,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     def alike(pairs: DataFrame) -> DataFrame:
         left = pairs.distinct().join(held.withColumnRenamed("bag", "x").withColumnRenamed("node", "a"), "a")
         both = left.join(held.withColumnRenamed("bag", "y").withColumnRenamed("node", "b"), "b")
-        return both.where(bag_similarity("x", "y") >= similarity).select("a", "b")
+        return materialize(both.where(bag_similarity("x", "y") >= similarity).select("a", "b"))
 
-    links = materialize(alike(open_.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))))
-    roots = materialize(connected_components(links))
-    step = 0
-    while (found := materialize(alike(_strays(open_, roots, step)))).limit(1).count():
-        links, step = links.union(found), step + 1
-        roots = materialize(connected_components(links))
+    links = alike(open_.where("node != pivot").select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")))
+    links = links.union(alike(_left_over(open_, materialize(connected_components(links)), held, similarity)))
+    roots = connected_components(links)
     grouped = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     classes = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return grouped.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
-def _strays(open_: DataFrame, roots: DataFrame, step: int) -> DataFrame:
-    """Pairs (a, b) of different groups in one band, where a is not in the group of the band's pivot.
-
-    Each such a gets at most two partners a band: another stray, and any text of the band. Both
-    change with every step and the second with the band, so the pairs grow with the rows and not with their square.
-    """
-    root = roots.withColumnRenamed("root", "group")
-    placed = open_.join(root, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    pivots = root.select(F.col("node").alias("pivot"), F.col("group").alias("pivot_group"))
-    placed = materialize(placed.join(pivots, "pivot", "left").withColumn("pivot_group", F.coalesce("pivot_group", "pivot")))
-    strays = placed.where("group != pivot_group")
-    pick = lambda rows, *by: rows.groupBy("band").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(step), *by)).alias("b"))
-    partners = pick(strays).union(pick(placed, "band"))
-    pairs = strays.select("band", F.col("node").alias("a"), "group").join(partners, "band").where("group != b.group")
-    return pairs.select(F.greatest("a", "b.node").alias("a"), F.least("a", "b.node").alias("b")).distinct()
-
-
 def near_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))

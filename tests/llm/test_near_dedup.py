@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from panelcast.llm import near_dedup
 
@@ -20,3 +21,30 @@ def test_groups_of_near_copies(spark):
     got = near_dedup.near_duplicates(docs).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: r.class_id for r in got} == want
+
+
+def test_large_group_matches_brute_force(spark):
+    """Made-up copies of one text with few to many changed words: chains, strays and repeated words."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(60)}" for _ in range(110)]
+    texts = []
+    for _ in range(250):
+        own = list(base)
+        for _ in range(rng.randrange(9)):
+            own[rng.randrange(len(own))] = f"new{rng.randrange(300)}"
+        texts.append(own)
+    bags = [Counter(tuple(t[i : i + 5]) for i in range(len(t) - 4)) for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert 5 < len(set(root)) < 200
+    assert got == dict(enumerate(root))
+
+
+def test_empty_table(spark):
+    assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
