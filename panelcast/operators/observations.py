@@ -90,16 +90,22 @@ def latest_per_key(candidates: DataFrame, keys=("station", "day")) -> DataFrame:
     )
 
 
-def current_observations(feed: DataFrame, landed_rows: DataFrame | None) -> DataFrame:
-    """One current record per station and day from the feed and parsed downloads."""
+def current_observations(feed: DataFrame, landed_rows: DataFrame | None, stations: DataFrame | None = None) -> DataFrame:
+    """One current record per station and day from the feed and parsed downloads.
+
+    With ``stations`` (a column ``station``), records of all others are left out before the merge.
+    """
     cand = feed_candidates(feed)
     if landed_rows is not None:
         cand = cand.unionByName(file_candidates(landed_rows))
+    if stations is not None:
+        cand = cand.join(stations, "station", "left_semi")
     return latest_per_key(cand)
 
 
 def select_observations(
-    current: DataFrame,
+    feed: DataFrame,
+    landed_rows: DataFrame | None,
     assignment: DataFrame,
     start: dt.date = config.REQUEST_START,
     end: dt.date = config.REQUEST_END,
@@ -108,9 +114,8 @@ def select_observations(
     chosen = bounded_broadcast(
         assignment.select(F.col("stid").alias("station")).distinct(), MAX_BROADCAST_ASSIGNMENT
     )
-    return current.filter(F.col("day").between(F.lit(start), F.lit(end))).join(
-        chosen, "station", "left_semi"
-    ).select("station", "day", *config.MEASURES)
+    current = current_observations(feed, landed_rows, chosen)
+    return current.filter(F.col("day").between(F.lit(start), F.lit(end))).select("station", "day", *config.MEASURES)
 
 
 def attach_station_meta(selected: DataFrame, assignment: DataFrame) -> DataFrame:

@@ -114,12 +114,12 @@ def current_observations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_observations(spark: SparkSession, base: str) -> DataFrame:
-    return obs.select_observations(inputs.current(spark, base), inputs.assignment(spark, base, "Nearest"))
+    return inputs.selected(spark, base, inputs.assignment(spark, base, "Nearest"))
 
 
 def attach_station_meta(spark: SparkSession, base: str) -> DataFrame:
     assign = materialize(inputs.assignment(spark, base, "Nearest"))
-    return obs.attach_station_meta(obs.select_observations(inputs.current(spark, base), assign), assign)
+    return obs.attach_station_meta(inputs.selected(spark, base, assign), assign)
 
 
 def acquire(spark: SparkSession, base: str, mode: str) -> DataFrame:
@@ -130,7 +130,7 @@ def acquire(spark: SparkSession, base: str, mode: str) -> DataFrame:
     out = work_dir(spark, f"station_observations_{mode.lower()}")
     guard = inputs.input_paths(base)
     write_table(assign, f"{out}/assignment", inputs=guard)
-    enriched = obs.attach_station_meta(obs.select_observations(inputs.current(spark, base), assign), assign)
+    enriched = obs.attach_station_meta(inputs.selected(spark, base, assign), assign)
     write_table(enriched.withColumn("year", F.year("day")), f"{out}/daily", partition_by=("year",), inputs=guard)
     return read_written(spark, f"{out}/daily").drop("year")
 

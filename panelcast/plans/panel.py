@@ -31,20 +31,16 @@ class PanelBuild:
     panel: DataFrame
 
 
-def _selected(spark: SparkSession, base: str, assignment: DataFrame) -> DataFrame:
-    return obs.select_observations(inputs.current(spark, base), assignment)
-
-
 def enriched(spark: SparkSession, base: str, mode: str = "Nearest") -> DataFrame:
     assign = persist_small(inputs.assignment(spark, base, mode))
-    return obs.attach_station_meta(_selected(spark, base, assign), assign)
+    return obs.attach_station_meta(inputs.selected(spark, base, assign), assign)
 
 
 def build_panel(spark: SparkSession, base: str, period: str = "week", mode: str = "Nearest") -> PanelBuild:
     """Run the panel job up to the labelled panel. The pivot is materialised once because both
     the completeness rule and the static join read it."""
     assign = persist_small(inputs.assignment(spark, base, mode))
-    wide = ss.period_stats_wide(_selected(spark, base, assign), period)
+    wide = ss.period_stats_wide(inputs.selected(spark, base, assign), period)
     pivoted = materialize(ss.pivot_periods(wide, period))
     completeness = ss.feature_completeness(pivoted)
     kept = ss.kept_features(completeness)
@@ -67,7 +63,7 @@ def exclude_months(spark: SparkSession, base: str) -> DataFrame:
 
 def _stats(spark: SparkSession, base: str, period: str) -> DataFrame:
     assign = persist_small(inputs.assignment(spark, base, "Nearest"))
-    return ss.period_stats(_selected(spark, base, assign), period)
+    return ss.period_stats(inputs.selected(spark, base, assign), period)
 
 
 def period_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +76,7 @@ def period_stats_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 def pivot_periods(spark: SparkSession, base: str) -> DataFrame:
     assign = persist_small(inputs.assignment(spark, base, "Nearest"))
-    return ss.pivot_periods(ss.period_stats_wide(_selected(spark, base, assign), "week"), "week")
+    return ss.pivot_periods(ss.period_stats_wide(inputs.selected(spark, base, assign), "week"), "week")
 
 
 def drop_incomplete_columns(spark: SparkSession, base: str) -> DataFrame:
