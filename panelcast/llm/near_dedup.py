@@ -137,10 +137,11 @@ def _slot(runs: np.ndarray) -> np.ndarray:
 def rare_runs(held: DataFrame, similarity: float) -> DataFrame:
     """The rarest runs of each bag, so many that two bags that are similar enough share one.
 
-    Of two bags with `similarity`, the larger has at most that share of its runs outside the
-    other. With all runs in one order, rarest first, both beginnings must therefore meet; for the
-    smaller bag a shorter beginning will do (`brief`). Rarity is counted in SLOTS counters, whatever
-    the number of texts: runs that share a counter only seem more frequent.
+    Of two bags with `similarity`, each has at most 1 - `similarity` of its runs outside the other.
+    With all runs in one order, rarest first, both beginnings must therefore meet; `place` is where
+    a run stands in that order. Rarity is counted in SLOTS counters, whatever the number of texts:
+    runs that share a counter only seem more frequent. p0 to p3 hold a bit for each of 256 classes
+    of runs: whether the bag has an odd number of them.
     """
     counted = held.select("bag").mapInArrow(_count_runs, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(SLOTS, np.int32)
@@ -152,23 +153,25 @@ def rare_runs(held: DataFrame, similarity: float) -> DataFrame:
                 runs = _numbered(np.frombuffer(bag.as_py(), np.uint32))
                 often, n = times[_slot(runs)], len(runs)
                 first = np.lexsort((runs, often))[: n - int(np.ceil(similarity * n - 1e-9)) + 1]
-                brief = np.arange(len(first)) <= n - int(np.ceil(2 * similarity / (1 + similarity) * n - 1e-9))
-                shared = often[first] > 1
-                first, brief = first[shared], brief[shared]
+                place = np.flatnonzero(often[first] > 1)
+                first = first[place]
+                odd = np.packbits(np.bincount((mix(runs) >> np.uint64(56)).astype(np.int64), minlength=256) & 1).view(np.int64)
                 same = batch.slice(at, 1).take(pa.array(np.zeros(len(first), np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[first].view(np.int64)), same.column(0), same.column(2), same.column(3), pa.array(np.full(len(first), n)), pa.array(brief)],
-                    ["run", "node", "group", "members", "size", "brief"],
+                    [pa.array(runs[first].view(np.int64)), *(same.column(k) for k in (0, 2, 3)), pa.array(np.full(len(first), n)), pa.array(place), *(pa.array(np.full(len(first), p)) for p in odd)],
+                    ["run", "node", "group", "members", "size", "place", "p0", "p1", "p2", "p3"],
                 )
 
-    return held.select("node", "bag", "group", "members").mapInArrow(rarest, "run long, node long, group long, members long, size long, brief boolean")
+    return held.select("node", "bag", "group", "members").mapInArrow(rarest, "run long, node long, group long, members long, size long, place long, p0 long, p1 long, p2 long, p3 long")
 
 
 def _left_over(open_: DataFrame, roots: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of texts in different groups that may still be similar, for bands with more than one group.
 
-    Two texts are paired if they share one of their rarest runs and their sizes allow it. For
-    each run, only texts outside its largest group look for partners.
+    Two texts are paired if they share one of their rarest runs and can still be similar by what
+    follows that run in both, and by the classes of runs in which they differ: each such class
+    takes a run that only one of them has. For each run, only texts outside its largest group look
+    for partners.
     """
     groups = roots.join(roots.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root").select("node", F.col("root").alias("group"), "members")
     placed = open_.where("size > 2").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -177,8 +180,11 @@ def _left_over(open_: DataFrame, roots: DataFrame, held: DataFrame, similarity:
     rare = materialize(rare_runs(materialize(held.join(nodes, "node")), similarity))
     largest = rare.groupBy("run").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
     outside = rare.join(largest, "run").where("group != largest")
-    may_match = F.expr(f"""x.run = y.run and x.group != y.group and least(x.size, y.size) >= {similarity} * greatest(x.size, y.size) - 1e-6
-        and (x.size > y.size or x.brief) and (y.size > x.size or y.brief)""")
+    common, apart = similarity / (1 + similarity), (1 - similarity) / (1 + similarity)
+    differ = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(4))
+    may_match = F.expr(f"""x.run = y.run and x.group != y.group
+        and least(x.size - x.place, y.size - y.place) >= {common} * (x.size + y.size) - 1e-6
+        and {differ} <= {apart} * (x.size + y.size) + 1e-6""")
     return outside.alias("x").join(rare.alias("y"), may_match).select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
 
 
