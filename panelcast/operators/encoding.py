@@ -23,10 +23,10 @@ STD_PREFIX = "std__"
 
 
 def double_array(values: list[float]) -> Column:
-    """A constant array<double>; Catalyst folds it to one literal."""
+    """A constant array<double>; one SQL text, since a call for each of thousands of values takes seconds."""
     if not values:
         return F.array().cast("array<double>")
-    return F.array(*[F.lit(float(v)) for v in values])
+    return F.expr("array(" + ", ".join(f"double('{float(v)!r}')" for v in values) + ")")
 
 
 class _EncoderParams(Params):
@@ -35,6 +35,7 @@ class _EncoderParams(Params):
     mapCol = Param(Params._dummy(), "mapCol", "map of named features", TypeConverters.toString)
     mapKeys = Param(Params._dummy(), "mapKeys", "kept feature names, sorted", TypeConverters.toListString)
     outputCol = Param(Params._dummy(), "outputCol", "design array column", TypeConverters.toString)
+    unseen = Param(Params._dummy(), "unseen", "a category not learned is an 'error' or all 'zero'", TypeConverters.toString)
 
     def _numeric_names(self) -> list[str]:
         return [*self.getOrDefault(self.staticCols), *self.getOrDefault(self.mapKeys)]
@@ -51,10 +52,11 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
     """Learns the sorted categories and the numeric means and population standard deviations."""
 
     @keyword_only
-    def __init__(self, *, categoryCol="county", staticCols=None, mapCol="features", mapKeys=None, outputCol="x"):
+    def __init__(self, *, categoryCol="county", staticCols=None, mapCol="features", mapKeys=None, outputCol="x",
+                 unseen="error"):
         super().__init__()
         self._setDefault(categoryCol="county", staticCols=list(config.STATIC_NUMERIC), mapCol="features",
-                         mapKeys=[], outputCol="x")
+                         mapKeys=[], outputCol="x", unseen="error")
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -74,7 +76,7 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
             categories=cats, means=means, stds=stds, scales=scales,
             categoryCol=cat, staticCols=self.getOrDefault(self.staticCols),
             mapCol=self.getOrDefault(self.mapCol), mapKeys=self.getOrDefault(self.mapKeys),
-            outputCol=self.getOrDefault(self.outputCol),
+            outputCol=self.getOrDefault(self.outputCol), unseen=self.getOrDefault(self.unseen),
         )
         return model
 
@@ -87,10 +89,10 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
 
     @keyword_only
     def __init__(self, *, categories=None, means=None, stds=None, scales=None, categoryCol="county",
-                 staticCols=None, mapCol="features", mapKeys=None, outputCol="x"):
+                 staticCols=None, mapCol="features", mapKeys=None, outputCol="x", unseen="error"):
         super().__init__()
         self._setDefault(categoryCol="county", staticCols=list(config.STATIC_NUMERIC), mapCol="features",
-                         mapKeys=[], outputCol="x", categories=[], means=[], stds=[], scales=[])
+                         mapKeys=[], outputCol="x", unseen="error", categories=[], means=[], stds=[], scales=[])
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -102,6 +104,8 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         cat = F.col(self.getOrDefault(self.categoryCol))
         cats = self.getOrDefault(self.categories)
         known = name_array(cats)
+        if self.getOrDefault(self.unseen) == "zero":
+            return F.transform(known, lambda c: F.when(c == cat, 1.0).otherwise(0.0))
         checked = F.when(
             ~F.array_contains(known, cat),
             F.raise_error(F.concat(F.lit("county not seen in training: "), F.coalesce(cat, F.lit("<null>")))),

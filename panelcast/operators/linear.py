@@ -220,12 +220,13 @@ class LassoSelector(Estimator, _LinearParams, DefaultParamsReadable, DefaultPara
     alpha = Param(Params._dummy(), "alpha", "L1 penalty", TypeConverters.toFloat)
     threshold = Param(Params._dummy(), "threshold", "smallest kept |coefficient|", TypeConverters.toFloat)
     outputCol = Param(Params._dummy(), "outputCol", "selected design column", TypeConverters.toString)
+    mayBeEmpty = Param(Params._dummy(), "mayBeEmpty", "accept that no column is kept", TypeConverters.toBoolean)
 
     @keyword_only
     def __init__(self, *, alpha=1.0, threshold=1e-5, featuresCol="x", labelCol="value", outputCol="x_sel",
-                 numFeatures=None):
+                 numFeatures=None, mayBeEmpty=False):
         super().__init__()
-        self._setDefault(alpha=1.0, threshold=1e-5, featuresCol="x", labelCol="value", outputCol="x_sel",
+        self._setDefault(alpha=1.0, threshold=1e-5, featuresCol="x", labelCol="value", outputCol="x_sel", mayBeEmpty=False,
                          predictionCol="prediction")
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
@@ -234,7 +235,7 @@ class LassoSelector(Estimator, _LinearParams, DefaultParamsReadable, DefaultPara
         m = moments(df, x, y, self._width(df))
         w, _ = Lasso(alpha=self.getOrDefault(self.alpha)).fit_moments(m)
         keep = [i for i, v in enumerate(w) if abs(v) >= self.getOrDefault(self.threshold)]
-        if not keep:
+        if not keep and not self.getOrDefault(self.mayBeEmpty):
             raise ValueError(
                 f"Lasso selection with alpha={self.getOrDefault(self.alpha)} kept no feature; lower alpha"
             )
@@ -259,7 +260,7 @@ class SelectorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         # referenced many times, so the optimizer computes it once instead of inlining the
         # whole encoding into a per-element lambda.
         src = F.col(self.getOrDefault(self.featuresCol))
-        picked = F.array(*[F.element_at(src, int(i) + 1) for i in self.getOrDefault(self.indices)])
+        picked = F.array(*[F.element_at(src, int(i) + 1) for i in self.getOrDefault(self.indices)]).cast("array<double>")
         return df.withColumn(self.getOrDefault(self.outputCol), picked)
 
 

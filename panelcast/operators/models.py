@@ -29,8 +29,12 @@ def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def preprocessing(kept: list[str], selection_alpha: float = 1.0) -> list:
-    return [FeatureEncoder(mapKeys=kept), LassoSelector(alpha=selection_alpha)]
+def preprocessing(kept: list[str], selection_alpha: float = 1.0, lenient: bool = False) -> list:
+    """Encoder and selector. With `lenient`, an unseen county is all zeros and no feature need be kept."""
+    return [
+        FeatureEncoder(mapKeys=kept, unseen="zero" if lenient else "error"),
+        LassoSelector(alpha=selection_alpha, mayBeEmpty=lenient),
+    ]
 
 
 def _subset(share: float) -> str:

@@ -10,16 +10,29 @@ from __future__ import annotations
 import math
 import statistics
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import models
+from panelcast.operators.linear import LinearModel
 from panelcast.session import persist_small
 
+PARALLEL_FITS = 5  # fits that run at the same time; each is a series of small jobs
+
+
+def in_parallel(spark: SparkSession, fit: Callable, each: list) -> list:
+    """fit(x) for each x, in order, several at a time."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), each)
+
+
 def with_positions(train: DataFrame) -> DataFrame:
     """Add ``position`` 0..n-1 in (year, county, value nulls first) order without a global sort:
     a row number within each year plus the count of rows in earlier years."""
@@ -89,23 +102,24 @@ class PreparedFold:
     error: str | None = None
 
 
-def prepare_folds(positioned: DataFrame, bounds: list[Fold], kept: list[str]) -> list[PreparedFold]:
+def prepare_folds(positioned: DataFrame, bounds: list[Fold], kept: list[str], lenient: bool = False) -> list[PreparedFold]:
     """Fit preprocessing on each fold's training rows and persist the encoded train and test rows.
 
     A fold fails, without fitting, when its test rows hold a county absent from its train rows.
+    With `lenient` such rows have 0 in every county indicator and are scored like any other.
     """
-    out = []
-    for f in bounds:
+
+    def prepare(f: Fold) -> PreparedFold:
         tr = positioned.filter(F.col("position") < f.train_end)
         te = positioned.filter((F.col("position") >= f.train_end) & (F.col("position") < f.test_end))
         unseen = te.select("county").distinct().join(tr.select("county").distinct(), "county", "left_anti")
         n_tr, n_te = f.train_end, f.test_end - f.train_end
-        if unseen.limit(1).count() > 0:
-            out.append(PreparedFold(f.fold, n_tr, n_te, None, None, None, "test county absent from training"))
-            continue
-        prep = Pipeline(stages=models.preprocessing(kept)).fit(tr)
-        out.append(PreparedFold(f.fold, n_tr, n_te, persist_small(prep.transform(tr)), persist_small(prep.transform(te)), prep))
-    return out
+        if not lenient and unseen.limit(1).count() > 0:
+            return PreparedFold(f.fold, n_tr, n_te, None, None, None, "test county absent from training")
+        prep = Pipeline(stages=models.preprocessing(kept, lenient=lenient)).fit(tr)
+        return PreparedFold(f.fold, n_tr, n_te, persist_small(prep.transform(tr)), persist_small(prep.transform(te)), prep)
+
+    return in_parallel(positioned.sparkSession, prepare, bounds)
 
 
 def mse_of(model: PipelineModel, df: DataFrame) -> float:
@@ -125,13 +139,17 @@ class FoldScore:
 
 
 def score_candidate(folds: list[PreparedFold], algo: str, params: dict, seed: int = models.DEFAULT_SEED) -> list[FoldScore]:
+    """Fit and score one candidate on every fold; a fold without features predicts its mean training value."""
     scores = []
     for pf in folds:
         if pf.train is None:
             scores.append(FoldScore(pf.fold, pf.n_train, pf.n_test, None, None))
             continue
         t0 = time.time()
-        reg = Pipeline(stages=models.regressor_stages(algo, params, seed)).fit(pf.train)
+        stages = models.regressor_stages(algo, params, seed)
+        if not models.selector_of(pf.prep).getOrDefault("indices"):
+            stages = [LinearModel(intercept=float(pf.train.agg(F.avg("value")).first()[0]), featuresCol="x_sel")]
+        reg = Pipeline(stages=stages).fit(pf.train)
         t1 = time.time()
         te = mse_of(reg, pf.test)
         t2 = time.time()
@@ -198,7 +216,8 @@ def grid_search(folds: list[PreparedFold], algo: str, grid: list[dict], seed: in
     """
     if not keep_failed:
         require_all_folds(folds, algo)
-    scores = [score_candidate(folds, algo, p, seed) for p in grid]
+    score = lambda p: score_candidate(folds, algo, p, seed)
+    scores = in_parallel(SparkSession.active(), score, grid)
     means = [mean_or_none([None if s.test_mse is None else -s.test_mse for s in sc]) for sc in scores]
     if all(m is None for m in means) and not keep_failed:
         raise RuntimeError(f"every {algo} candidate failed cross-validation")

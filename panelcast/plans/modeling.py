@@ -63,10 +63,10 @@ class Training:
     def positioned_train(self) -> DataFrame:
         return materialize(tuning.with_positions(self.train))
 
-    def folds(self) -> list[tuning.PreparedFold]:
+    def folds(self, lenient: bool = False) -> list[tuning.PreparedFold]:
         pos = self.positioned_train()
         n = pos.count()
-        return tuning.prepare_folds(pos, tuning.row_fold_bounds(n, N_FOLDS), self.kept)
+        return tuning.prepare_folds(pos, tuning.row_fold_bounds(n, N_FOLDS), self.kept, lenient)
 
 
 def one_hot(spark: SparkSession, base: str) -> DataFrame:
@@ -198,11 +198,14 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _grid(t: Training, algo: str, grid: list[dict]) -> tuning.GridResult:
-    return tuning.grid_search(t.folds(), algo, grid)
+    return tuning.grid_search(t.folds(lenient=True), algo, grid)
 
 
 def grid_search(spark: SparkSession, base: str) -> DataFrame:
-    """Lasso penalty grid; the best candidate is refit on all train rows and the results written."""
+    """Lasso penalty grid; the best candidate is refit on all train rows and the results written.
+
+    A county that a fold's training rows lack has 0 in every indicator and does not fail the fold.
+    """
     t = Training(spark, base)
     res = _grid(t, "lasso", LASSO_GRID)
     best = t.fit("lasso", LASSO_GRID[res.best])
@@ -291,15 +294,34 @@ def save_experiment(spark: SparkSession, base: str) -> DataFrame:
     return a.join(b, keys).select(F.lit(0).alias("experiment"), *keys, "prediction_saved", "prediction_loaded")
 
 
-def run_experiment(spark: SparkSession, base: str) -> DataFrame:
-    """Training job: tune each family by time-ordered CV, refit, save and evaluate on both splits."""
+# Search of each numbered experiment: a grid, or None for the adaptive search.
+EXPERIMENTS = {
+    0: ("linear", LINEAR_GRID), 1: ("forest", FOREST_GRID), 2: ("boosted", BOOSTED_GRID), 3: ("lasso", LASSO_GRID),
+    10: ("forest", None),
+}
+
+
+def _experiments(spark: SparkSession, base: str, numbers: list[int]) -> DataFrame:
+    """Tune, refit, save and score the numbered experiments; one row each.
+
+    All share the same folds, in which a county not seen in training has 0 in every indicator.
+    """
+    if unknown := set(numbers) - set(EXPERIMENTS):
+        raise ValueError(f"no search is defined for experiment(s) {sorted(unknown)}")
     t = Training(spark, base)
-    folds = t.folds()
-    tuning.require_all_folds(folds, "grid")
-    root = work_dir(spark, "run_experiment")
+    folds = t.folds(lenient=True)
+    root = work_dir(spark, "experiments")
     rows = []
-
-    def finish(number: int, algo: str, params: dict, score: float | None, cv: DataFrame | None):
+    for number in numbers:
+        algo, grid = EXPERIMENTS[number]
+        if grid is None:
+            trials, best = _adaptive(t, folds=folds)
+            (n, d), score = trials[best]
+            params, cv = {"n_estimators": n, "max_depth": d}, None
+        else:
+            res = tuning.grid_search(folds, algo, grid)
+            params, score = grid[res.best], res.mean_test[res.best]
+            cv = spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
         model = t.fit(algo, params)
         experiments.save(model, root, number, cv)
         pred = models.scored(model, t.rows)
@@ -310,20 +332,26 @@ def run_experiment(spark: SparkSession, base: str) -> DataFrame:
         )
         m = {r["split"]: r["mse"] for r in _split_mse(pred).collect()}
         rows.append((number, algo, params_json(params), score, m.get("train"), m.get("test")))
-
-    for number, algo, grid in ((0, "linear", LINEAR_GRID), (1, "forest", FOREST_GRID),
-                               (2, "boosted", BOOSTED_GRID), (3, "lasso", LASSO_GRID)):
-        res = tuning.grid_search(folds, algo, grid)
-        cv = spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
-        finish(number, algo, grid[res.best], res.mean_test[res.best], cv)
-    trials, best = _adaptive(t, folds=folds)
-    n, d = trials[best][0]
-    finish(10, "forest", {"n_estimators": n, "max_depth": d}, trials[best][1], None)
     return spark.createDataFrame(
         rows, "experiment int, algorithm string, best_params string, best_score double, train_mse double, test_mse double"
     )
 
 
+def run_experiment(spark: SparkSession, base: str) -> DataFrame:
+    """Training job: tune every model family by time-ordered CV, refit, save and evaluate on both splits."""
+    return _experiments(spark, base, list(EXPERIMENTS))
+
+
+def tune_linear_models(spark: SparkSession, base: str) -> DataFrame:
+    """The training job for the two linear families only, which takes minutes where boosting takes hours."""
+    return _experiments(spark, base, [0, 3])
+
+
+def tune_forest(spark: SparkSession, base: str) -> DataFrame:
+    """The training job for the random forest grid only."""
+    return _experiments(spark, base, [1])
+
+
 def forecast_current_season(spark: SparkSession, base: str) -> DataFrame:
     """Forecast every county's 2024 yield with the least-squares pipeline refit on all labelled rows.
 
