@@ -1,9 +1,10 @@
 """Finds benchmark questions in documents, also when their numbers, names and units were changed.
 
 Both sides are reduced to templates: words without punctuation or case, in which every number,
-unit and name is a typed placeholder. Windows of the templates are matched by hash. A matched
-question counts only if its slots agree: wherever the question repeats a value, the document
-repeats its own, and different values stay different.
+unit and name is a typed placeholder. Windows of the templates are matched by hash. A document
+may hold a question several times, each time with other values. It counts if the slots of one
+occurrence agree: wherever the question repeats a value, that occurrence repeats its own, and
+different values stay different.
 """
 
 from __future__ import annotations
@@ -97,19 +98,60 @@ class Questions:
             times = np.searchsorted(known, h, "right") - low
             which = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(times.sum()) if len(at) else low
             span = np.arange(n)
-            hits.append(np.stack([(np.repeat(at, times)[:, None] + span).ravel(), (places[which][:, None] + span).ravel()]))
-        doc, own = np.concatenate(hits, axis=1)
-        key = docs.row[doc].astype(np.int64) * len(self.ids) + self.words.row[own]
+            hits.append(((np.repeat(at, times)[:, None] + span) * len(self.words.row) + places[which][:, None] + span).ravel())
+        total = len(self.words.row)
+        doc, own = np.divmod(np.unique(np.concatenate(hits)), max(total, 1))
+        row, items = docs.row[doc].astype(np.int64), len(self.ids)
+        met = np.unique(row * total + own)
+        groups, words = np.unique(met // max(total, 1) * items + self.words.row[met % max(total, 1)], return_counts=True)
+        enough = groups[words >= coverage * self.words.per_row[groups % items]] if len(groups) else groups
+        key = row * items + self.words.row[own]
         order = np.argsort(key, kind="stable")
-        groups, first = np.unique(key[order], return_index=True)
         out = []
-        for group, part in zip(groups, np.split(order, first[1:]), strict=True) if len(groups) else ():
-            row, item = divmod(int(group), len(self.ids))
-            share = len(np.unique(own[part])) / self.words.per_row[item]
-            if share >= coverage and _consistent(self.words.value[own[part]], docs.value[doc[part]], self.words.slot[own[part]]):
-                out.append((row, self.ids[item], float(share), bool(np.all(self.words.value[own[part]] == docs.value[doc[part]]))))
+        for group, a, b in zip(enough.tolist(), np.searchsorted(key[order], enough), np.searchsorted(key[order], enough, "right"), strict=True):
+            at, item = divmod(group, items)
+            if best := self._fullest(own[order[a:b]], doc[order[a:b]], docs, int(self.words.per_row[item]), coverage):
+                out.append((at, self.ids[item], *best))
         return out
 
+    def _fullest(self, own: np.ndarray, doc: np.ndarray, docs: Templates, size: int, coverage: float) -> tuple[float, bool] | None:
+        """(share, verbatim) of the fullest occurrence of an item whose slots agree, from its matched words in one text.
+
+        An occurrence lies around one offset between text and item. It may be shifted by up to half
+        the item's length where words were put in or left out, and pairs each word once, nearest
+        offset first. One that is interrupted for longer counts if all matches in the text agree.
+        """
+        offset = doc - own
+        order = np.argsort(offset, kind="stable")
+        own, doc, offset = own[order], doc[order], offset[order]
+        found = []
+        if _consistent(*self._values(own, doc, docs)):
+            found.append((len(np.unique(own)) / size, self._verbatim(own, doc, docs)))
+        anchors, times = np.unique(offset, return_counts=True)
+        low, high = np.searchsorted(offset, anchors - size // 2), np.searchsorted(offset, anchors + size // 2, "right")
+        for k in np.argsort(-times, kind="stable"):
+            if (1.0, True) in found:
+                break
+            if high[k] - low[k] < coverage * size:
+                continue
+            near = low[k] + np.argsort(np.abs(offset[low[k] : high[k]] - anchors[k]), kind="stable")
+            pairs, taken = {}, set()
+            for q, d in zip(own[near].tolist(), doc[near].tolist(), strict=True):
+                if q not in pairs and d not in taken:
+                    pairs[q] = d
+                    taken.add(d)
+            if len(pairs) >= coverage * size:
+                q, d = np.array(list(pairs)), np.array(list(pairs.values()))
+                if _consistent(*self._values(q, d, docs)):
+                    found.append((len(pairs) / size, self._verbatim(q, d, docs)))
+        return max(found, default=None)
+
+    def _values(self, own: np.ndarray, doc: np.ndarray, docs: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.words.value[own], docs.value[doc], self.words.slot[own]
+
+    def _verbatim(self, own: np.ndarray, doc: np.ndarray, docs: Templates) -> bool:
+        return bool(np.all(self.words.value[own] == docs.value[doc]))
+
 
 def _consistent(question: np.ndarray, document: np.ndarray, slot: np.ndarray) -> bool:
     """Do the slot values of the question and those of the document map one to one?"""
@@ -130,8 +172,8 @@ def question_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iter
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, window: int = WINDOW, block_bytes: int = 8 << 20) -> DataFrame:
     """(doc_id, item_id, coverage, verbatim) for every benchmark item that a document holds.
 
-    An item is found if matched windows cover at least `coverage` of its words and its slots
-    agree. Items with equal texts count as the one with the smallest id; null items and items of
+    An item is found if, in one of its occurrences, matched windows cover at least `coverage` of its
+    words and the slots agree; the fullest such occurrence is reported. Items with equal texts count as the one with the smallest id; null items and items of
     fewer than four words match nothing, null and empty documents hold nothing. Repeated
     documents each give their rows. Documents are read once per block of benchmark text.
     """

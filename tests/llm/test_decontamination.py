@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 from panelcast.llm import decontamination
@@ -45,3 +46,17 @@ def test_keeps_clean_documents_with_all_columns(docs, benchmark):
     assert sorted(r.doc_id for r in kept.collect()) == [12, 13, 15, 16, 18]
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
     assert decontamination.without_benchmark(docs.limit(0), benchmark).count() == 0
+
+
+def found(question, *texts):
+    """For each text: None if the question is not found, else whether verbatim."""
+    got = {row: verbatim for row, _, _, verbatim in decontamination.Questions([(1, question)], decontamination.WINDOW).found(pa.array(texts), 0.6)}
+    return [got.get(i) for i in range(len(texts))]
+
+
+def test_judges_each_occurrence_by_its_own_values():
+    changed = QUESTION.replace("12", "40").replace("5 kg", "7 lb")
+    torn = changed.replace("same 40", "same 41")
+    assert found(QUESTION, f"{QUESTION}. {changed}", f"{FILLER}{changed}. {FILLER}{changed.replace('40', '90')}", f"{torn}. {torn}") == [True, False, None]
+    twice = "the red shop sells fresh apples for 5 coins and then the red shop sells fresh apples for 9 coins"  # made up: one window with two values
+    assert found(twice, twice, twice.replace("5", "6").replace("9", "3"), twice.replace("then the red", "then the old red")) == [True, False, True]
