@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, also when their numbers, names and units were changed.
 
 Both sides are reduced to templates: words without punctuation or case, in which every number,
-unit and name is a typed placeholder. Windows of the templates are matched by hash. A document
+unit and name is a typed placeholder. Windows of the templates are matched by hash; those with too
+few literal words to tell a question by are matched by their actual words instead. A document
 may hold a question several times, each time with other values. It counts if the slots of one
 occurrence agree: wherever the question repeats a value, that occurrence repeats its own, and
 different values stay different.
@@ -47,6 +48,7 @@ class Templates:
         stops = np.concatenate([[0], np.cumsum(_STOP[data])])
         previous = np.concatenate([[0], end[:-1]])
         begins = np.concatenate([[True], self.row[1:] != self.row[:-1]])[: len(start)] | (stops[start] > stops[previous[: len(start)]])
+        self.begins = np.append(begins, True)
         capital = np.zeros(len(start), bool)
         if len(start):
             second = data[np.minimum(start + 1, len(data) - 1)]
@@ -57,12 +59,20 @@ class Templates:
         self.first = np.concatenate([[0], np.cumsum(self.per_row)])
         self.place = np.arange(len(start)) - self.first[self.row]
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of each run of n words in one text that has enough literal words."""
+    def windows(self, n: int, least: int = MIN_LITERALS) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of each run of n words in one text.
+
+        The hash is that of the template if the run has `least` literal words, else that of its actual
+        words. Runs shorter than `least` must be whole sentences or lines, as they say too little inside one.
+        """
         literal = np.concatenate([[0], np.cumsum(~self.slot)])
         at = np.flatnonzero(self.place + n <= self.per_row[self.row])
-        at = at[literal[at + n] - literal[at] >= min(MIN_LITERALS, n)]
-        return at, span_hashes(self.template, at, at + n)
+        if n < least:
+            at = at[self.begins[at] & self.begins[at + n]]
+        few = literal[at + n] - literal[at] < least
+        h = span_hashes(self.template, at, at + n)
+        h[few] = span_hashes(self.value, at[few], at[few] + n)
+        return at, h
 
 
 def _unit_hashes() -> np.ndarray:
@@ -76,10 +86,11 @@ class Questions:
     def __init__(self, items: list[tuple[int, str]], window: int):
         self.ids = [i for i, _ in items]
         self.words = Templates(pa.array([t for _, t in items], pa.large_string()))
-        short = {int(n) for n in self.words.per_row if MIN_LITERALS <= n < window}
+        self.least = min(MIN_LITERALS, window)
+        short = {int(n) for n in self.words.per_row if 0 < n < window}
         self.index = {}
         for n in {window, *short}:
-            at, h = self.words.windows(n)
+            at, h = self.words.windows(n, self.least)
             if n < window:  # only whole items that are shorter than a window
                 whole = self.words.per_row[self.words.row[at]] == n
                 at, h = at[whole], h[whole]
@@ -90,7 +101,7 @@ class Questions:
         """(row, item id, matched share of the item's words, verbatim) for each item that a text holds."""
         docs, hits = Templates(texts), []
         for n, (known, places) in self.index.items():
-            at, h = docs.windows(n)
+            at, h = docs.windows(n, self.least)
             low = np.searchsorted(known, h)
             met = low < len(known)
             met[met] = known[low[met]] == h[met]
@@ -173,8 +184,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, w
     """(doc_id, item_id, coverage, verbatim) for every benchmark item that a document holds.
 
     An item is found if, in one of its occurrences, matched windows cover at least `coverage` of its
-    words and the slots agree; the fullest such occurrence is reported. Items with equal texts count as the one with the smallest id; null items and items of
-    fewer than four words match nothing, null and empty documents hold nothing. Repeated
+    words and the slots agree; the fullest such occurrence is reported. Items with equal texts count as the one with the smallest id; items of
+    fewer than four words are found where they are a sentence or line of their own. Null and empty
+    items match nothing, null and empty documents hold nothing. Repeated
     documents each give their rows. Documents are read once per block of benchmark text.
     """
     schema = "doc_id long, item_id long, coverage double, verbatim boolean"

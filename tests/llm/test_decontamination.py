@@ -60,3 +60,13 @@ def test_judges_each_occurrence_by_its_own_values():
     assert found(QUESTION, f"{QUESTION}. {changed}", f"{FILLER}{changed}. {FILLER}{changed.replace('40', '90')}", f"{torn}. {torn}") == [True, False, None]
     twice = "the red shop sells fresh apples for 5 coins and then the red shop sells fresh apples for 9 coins"  # made up: one window with two values
     assert found(twice, twice, twice.replace("5", "6").replace("9", "3"), twice.replace("then the red", "then the old red")) == [True, False, True]
+
+
+@pytest.mark.parametrize("question", ["Solve 3x + 5 = 20 for x", "Convert 45 km to m", "Compute 17 * 23", "Add 3, 5, 8, 13, 21, 34, 55, 89 and 144, then subtract 7, 9 and 11"])
+def test_finds_exact_copies_with_few_literal_words(question):
+    changed = question.replace("5", "6").replace("7", "8")
+    assert found(question, question, f"{FILLER}\n{question}.\n{FILLER}", changed, FILLER) == [True, True, None, None]
+
+
+def test_finds_the_shortest_items_only_as_sentences():
+    assert found("too short", "This is too short to matter.", "Too short!", "It was late. Too short. Next") == [None, True, True]
