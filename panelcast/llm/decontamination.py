@@ -22,6 +22,8 @@ from panelcast.llm.spans import slices, span_hashes, text_bytes
 WINDOW = 8
 MIN_LITERALS = 4
 UNITS = "mm cm m km mi mile miles inch inches ft foot feet yard yards mg g kg gram grams lb lbs pound pounds oz ml l liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years dollar dollars euro euros cent cents percent degree degrees mph kmh".split()
+#: Words that are no names when a capital letter only shows that a sentence begins.
+OPENERS = "a an the this that these those there here he she it they we you i his her its their our my your who what when where which why how if in on at by for from to of with after before during between each every all some both one two three no not and or but so then now as is are was were do does did can could would should has have had while suppose let find solve calculate compute determine given show prove write explain choose select".split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 _UPPER, _DIGIT, _WORD = (np.zeros(256, bool) for _ in range(3))
@@ -31,7 +33,7 @@ _STOP = np.isin(np.arange(256), list(b".!?\n:"))
 
 
 class Templates:
-    """Words of a column of texts with their template hash, own hash, row and place in the row."""
+    """Words of a column of texts with their template hashes, own hash, row and place in the row."""
 
     def __init__(self, texts: pa.ChunkedArray | pa.Array):
         data, offsets = text_bytes(texts)
@@ -49,34 +51,49 @@ class Templates:
         previous = np.concatenate([[0], end[:-1]])
         begins = np.concatenate([[True], self.row[1:] != self.row[:-1]])[: len(start)] | (stops[start] > stops[previous[: len(start)]])
         self.begins = np.append(begins, True)
-        capital = np.zeros(len(start), bool)
+        self.small = ~_UPPER[data[start]]
+        self.plain = np.select([digits[end] > digits[start], np.isin(self.value, _hashes(UNITS))], [NUMBER, UNIT], self.value)
+        name = np.zeros(len(start), bool)
         if len(start):
-            second = data[np.minimum(start + 1, len(data) - 1)]
-            capital = _UPPER[data[start]] & (end - start > 1) & ~_UPPER[second] & ~begins
-        self.template = np.select([digits[end] > digits[start], np.isin(self.value, _unit_hashes()), capital], [NUMBER, UNIT, NAME], self.value)
-        self.slot = self.template <= UNIT
+            name = ~self.small & (end - start > 1) & ~_UPPER[data[np.minimum(start + 1, len(data) - 1)]] & (self.plain > UNIT)
+            name[name] = ~np.isin(self.value[name], _hashes(OPENERS))
+        self.named = np.where(name, NAME, self.plain)
+        self.inner = np.where(name & ~begins, NAME, self.plain)
         self.per_row = np.bincount(self.row, minlength=len(offsets) - 1)
         self.first = np.concatenate([[0], np.cumsum(self.per_row)])
         self.place = np.arange(len(start)) - self.first[self.row]
 
     def windows(self, n: int, least: int = MIN_LITERALS) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of each run of n words in one text.
+        """First words and hashes of the runs of n words in one text; a run may have up to three hashes.
 
-        The hash is that of the template if the run has `least` literal words, else that of its actual
-        words. Runs shorter than `least` must be whole sentences or lines, as they say too little inside one.
+        The first keeps names as case-folded words, so that copies in another case are found; if the
+        run has fewer than `least` literal words, it is that of its actual words. The others have
+        placeholders for all names, and for those inside sentences only, as a capital letter at the
+        start may also belong to a common word. Runs shorter than `least` must be whole sentences or
+        lines, as they say too little inside one.
         """
-        literal = np.concatenate([[0], np.cumsum(~self.slot)])
         at = np.flatnonzero(self.place + n <= self.per_row[self.row])
         if n < least:
             at = at[self.begins[at] & self.begins[at + n]]
-        few = literal[at + n] - literal[at] < least
-        h = span_hashes(self.template, at, at + n)
+
+        def held(flags: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(flags)])
+            return sums[at + n] - sums[at]
+
+        few = held(self.plain > UNIT) < least
+        h = span_hashes(self.plain, at, at + n)
         h[few] = span_hashes(self.value, at[few], at[few] + n)
-        return at, h
+        firsts, hashes = [at], [h]
+        names, inner = held(self.named != self.plain), held(self.inner != self.plain)
+        for template, use in ((self.named, names > 0), (self.inner, (inner > 0) & (inner < names))):
+            own = at[use & (held(template > UNIT) >= least)]
+            firsts.append(own)
+            hashes.append(span_hashes(template, own, own + n))
+        return np.concatenate(firsts), np.concatenate(hashes)
 
 
-def _unit_hashes() -> np.ndarray:
-    data, offsets = text_bytes(pa.array(UNITS))
+def _hashes(words: list[str]) -> np.ndarray:
+    data, offsets = text_bytes(pa.array(words))
     return span_hashes(data, offsets[:-1], offsets[1:])
 
 
@@ -86,6 +103,9 @@ class Questions:
     def __init__(self, items: list[tuple[int, str]], window: int):
         self.ids = [i for i, _ in items]
         self.words = Templates(pa.array([t for _, t in items], pa.large_string()))
+        in_row = self.words.value ^ (self.words.row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        #: Numbers, units and names; a word that the same item also has without a capital is no name.
+        self.slot = (self.words.named <= UNIT) & ~((self.words.named == NAME) & np.isin(in_row, in_row[self.words.small]))
         self.least = min(MIN_LITERALS, window)
         short = {int(n) for n in self.words.per_row if 0 < n < window}
         self.index = {}
@@ -158,7 +178,7 @@ class Questions:
         return max(found, default=None)
 
     def _values(self, own: np.ndarray, doc: np.ndarray, docs: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.words.value[own], docs.value[doc], self.words.slot[own]
+        return self.words.value[own], docs.value[doc], self.slot[own]
 
     def _verbatim(self, own: np.ndarray, doc: np.ndarray, docs: Templates) -> bool:
         return bool(np.all(self.words.value[own] == docs.value[doc]))

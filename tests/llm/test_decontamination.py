@@ -70,3 +70,13 @@ def test_finds_exact_copies_with_few_literal_words(question):
 
 def test_finds_the_shortest_items_only_as_sentences():
     assert found("too short", "This is too short to matter.", "Too short!", "It was late. Too short. Next") == [None, True, True]
+
+
+def test_finds_names_at_sentence_starts_and_copies_in_another_case():
+    apples = "Anna has 12 apples. Anna gives 5 to Boris. Anna then eats 3. How many apples are left?"  # made up
+    renamed = apples.replace("Anna", "Clara")
+    assert found(apples, renamed, f"{FILLER}{renamed.replace('12', '15')} {FILLER}", renamed.replace("Clara then", "David then")) == [False, False, None]
+    assert found(apples, apples.lower(), apples.upper(), apples.upper().replace("12", "15")) == [True, True, False]
+    assert found(QUESTION, QUESTION.lower(), QUESTION.upper()) == [True, True]
+    trains = "Trains leave Paris at 5 and reach the coast of the sea at 9"  # made up
+    assert found(trains, "Suppose trains leave London at 6 and reach the coast of the sea at 8") == [False]
