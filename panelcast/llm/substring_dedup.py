@@ -66,14 +66,22 @@ def _seen_before(table: pa.Table) -> pa.Table:
     return pa.concat_tables([_bits(own, chunk > earliest[which], sizes), table.filter(pa.compute.is_valid(table.column("more")))])
 
 
+def _without(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> bytes:
+    """The text without its runs of words that are gone; white space around a run stays."""
+    edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
+    cuts = zip([0, *end[np.flatnonzero(edge < 0) - 1].tolist()], [*start[np.flatnonzero(edge > 0)].tolist(), len(text)], strict=True)
+    return b"".join(text[a:b] for a, b in cuts)
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Each document without the words of any `window`-word run that starts earlier in the collection.
 
     Earlier means in a smaller id, or in the same text further left; windows are judged on the
-    input. Returns doc_id, n_words, n_removed, kept_text (kept words joined by one space) and
-    kept_sha256; keep_row adds the other input columns as the struct `row`.
+    input. Returns doc_id, n_words, n_removed, kept_text (the text as it was, with only the removed
+    passages cut out) and kept_sha256 (of the kept words joined by one space); keep_row adds the
+    other input columns as the struct `row`.
 
-    A null or blank text has no words and an empty kept_text. A null id counts as the smallest. Rows that share an id are separate documents
+    A null or blank text has no words; the kept_text of null is empty. A null id counts as the smallest. Rows that share an id are separate documents
     in order of their text, so the second of two equal rows loses every window. An empty table
     gives an empty result.
     """
@@ -106,18 +114,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         before |= first[which] < np.arange(len(at))
         gone = covered(at[before], window, len(words.start))
         removed = np.bincount(words.row, gone, minlength=table.num_rows).astype(np.int64)
-        kept = []
+        kept, digests = [], []
         for row in range(table.num_rows):
-            own = words.text(row).split()
+            text = words.text(row)
+            own = text.split()
             if removed[row]:
-                own = compress(own, ~gone[words.first[row] : words.first[row + 1]])
-            kept.append(b" ".join(own))
+                of_row = slice(words.first[row], words.first[row + 1])
+                own = compress(own, ~gone[of_row])
+                text = _without(text, words.start[of_row] - words.offsets[row], words.end[of_row] - words.offsets[row], gone[of_row])
+            kept.append(text)
+            digests.append(hashlib.sha256(b" ".join(own)).hexdigest())
         out = {
             "doc_id": table.column("doc_id"),
             "n_words": pa.array(words.per_row.astype(np.int64)),
             "n_removed": pa.array(removed),
             "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
-            "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+            "kept_sha256": pa.array(digests, pa.string()),
         }
         return pa.table(out | ({"row": table.column("row")} if keep_row else {}))
 

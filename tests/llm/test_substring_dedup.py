@@ -51,3 +51,11 @@ def test_keeps_other_columns_and_takes_an_empty_table(spark, rows):
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect())) == [(1, "a b", 5, "x"), (2, "", None, None)]
     assert substring_dedup.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_keeps_white_space_of_what_stays(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    texts = [f"Title\n\n\tindented  line\r\n{passage}\n", f"é one\n{passage}\n\n  two\t{passage}", "\n \n", f" {passage}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(map(tuple, substring_dedup.without_repeated_passages(docs).collect()))
+    assert [got[i] for i in range(4)] == [texts[0], "é one\n\n\n  two\t", "\n \n", " "]
