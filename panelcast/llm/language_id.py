@@ -47,15 +47,20 @@ def _top(codes: np.ndarray, size: int) -> np.ndarray:
     return distinct[np.lexsort((distinct, -times))][:size]
 
 
+def _drawn(docs: DataFrame, lang_col: str, sample: int) -> DataFrame:
+    """(lang, text) of about `sample` documents of each non-null language, the same on every run."""
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col("text").isNotNull()).select(F.col(lang_col).alias("lang"), "text")
+    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
+    return labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+
+
 def learn_profiles(docs: DataFrame, lang_col: str = "lang", sample: int = 3000, size: int = PROFILE) -> dict[str, list[int]]:
     """A profile for each non-null language, from about `sample` of its documents.
 
     The sample is drawn by a hash of the text, so it is the same on every run. A language with
     fewer documents uses all of them. The result holds `size` numbers a language.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col("text").isNotNull()).select(F.col(lang_col).alias("lang"), "text")
-    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
-    drawn = labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+    drawn = _drawn(docs, lang_col, sample)
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for table in tables for part in slices(table, 1, 1 << 20)):
@@ -69,11 +74,24 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", sample: int = 3000,
     return {r.lang: [x.code for x in r.top] for r in ranked.collect() if r.top}
 
 
-def predictor(profiles: dict[str, list[int]], size: int = PROFILE) -> Callable[[Column], Column]:
+def learn_limits(docs: DataFrame, profiles: dict[str, list[int]], lang_col: str = "lang", sample: int = 3000) -> dict[str, float]:
+    """The least score by which a text counts as being in each language.
+
+    It is three quarters of the score that 99 % of the language's own documents reach, so short or
+    unusual texts of the language stay above it.
+    """
+    judged = _drawn(docs, lang_col, sample).select("lang", predictor(profiles)(F.col("text")).alias("found"))
+    own = judged.where(F.col("found.lang") == F.col("lang")).groupBy("lang").agg(F.percentile_approx("found.score", 0.01, 10_000).alias("low"))
+    return {r.lang: 0.75 * r.low for r in own.collect()}
+
+
+def predictor(profiles: dict[str, list[int]], size: int = PROFILE, limits: dict[str, float] | None = None) -> Callable[[Column], Column]:
     """A column function from text to struct<lang, score>.
 
     The score is the agreement of the ranks, from 0 (nothing shared) to 1 (equal lists). A null
     text or one without a letter gets `und` and 0; ties go to the first language by name.
+    With limits, a text that shares nothing with any language or scores below the limit of its best
+    one gets `und` too.
     """
     langs = sorted(profiles)
     codes = np.array(sorted({c for p in profiles.values() for c in p}), np.int64)
@@ -90,7 +108,10 @@ def predictor(profiles: dict[str, list[int]], size: int = PROFILE) -> Callable[[
         rank = ranks[at]
         away = np.where(rank < 0, size, np.abs(rank - np.arange(len(own))[:, None])).sum(0)
         best = int(np.argmin(away))
-        return langs[best], float(1 - away[best] / (size * len(own)))
+        score = float(1 - away[best] / (size * len(own)))
+        if limits is not None and (score <= 0 or score < limits.get(langs[best], 0.0)):
+            return UNKNOWN, score
+        return langs[best], score
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -117,6 +138,13 @@ def language_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents, with the same columns, in which a language could be recognised."""
-    predict = predictor(learn_profiles(docs))
+    """The documents, with the same columns, in which a language could be recognised.
+
+    Texts in a language or script that no label names score below the limits and are left out. If
+    no document has a label, there is nothing to judge by and all documents stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs
+    predict = predictor(profiles, limits=learn_limits(docs, profiles))
     return docs.where(predict(F.col("text")).getField("lang") != UNKNOWN)

@@ -39,3 +39,12 @@ def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()] == ["und"]
     assert language_id.in_known_language(docs.limit(0)).count() == 0
+
+
+def test_leaves_out_languages_without_a_profile(spark):
+    rng = random.Random(5)
+    rows = [(i, text(rng, lang, rng.randrange(5, 60)), lang) for i, lang in enumerate([*SYLLABLES] * 40)]
+    other = [(900, "Привет мир, как дела сегодня", None), (901, "xyvw wyxv vxwy yvxw " * 5, None), (902, "12 ?!", None), (903, None, None)]  # made up
+    docs = spark.createDataFrame([*rows, *other], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.in_known_language(docs).collect()) == [r[0] for r in rows]
+    assert language_id.in_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == docs.count()
