@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 #: Host with path, and the verdict; a host stands for its subdomains too.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Regular expressions over the lower-case address, and literal tokens that every match contains.
+#: Regular expressions over the lower-case address, and literals that every matching address holds as whole tokens.
 PATTERN_RULES = [
     (r"://([^/?#]*[.])?cheap-pills[.]", ["cheap", "pills"]),
     (r"://([^/?#]*[.])?spam-farm[.]", ["spam", "farm"]),
@@ -22,7 +22,7 @@ PATTERN_RULES = [
     (r"://([^/?#]*[.-])?free-money[.-]", ["free", "money"]),
     (r"://([^/?#]*[.-])?adult[.-]", ["adult"]),
     (r"[?&]affiliate=\d+", ["affiliate"]),
-    (r"/wp-login[.]php", ["wp", "login", "php"]),
+    (r"/wp-login[.]php", ["wp", "login"]),
 ]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -36,3 +36,10 @@ def test_filed_patterns_find_what_all_patterns_find(spark):
     got = {r.url: r.pattern for r in url_filter.matching_patterns(spark.createDataFrame([(u,) for u in urls], "url string"), url_filter.PATTERN_RULES).collect()}
     fits = {u: [p for p, _ in url_filter.PATTERN_RULES if re.search(p, u)] for u in urls}
     assert got == {u: min(p) for u, p in fits.items() if p}
+
+
+def test_verdict_does_not_depend_on_other_addresses(spark):
+    longer = "http://a.example/wp-login.php5"
+    for others in ([], ["http://b.example/wp-login.php"], ["http://b.example/wp/login", "http://c.example/wp/login"]):
+        urls = spark.createDataFrame([(u,) for u in [longer, *others]], "url string")
+        assert longer in {r.url for r in url_filter.matching_patterns(urls, url_filter.PATTERN_RULES).collect()}
