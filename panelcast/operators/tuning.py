@@ -12,6 +12,7 @@ import statistics
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators import models
+from panelcast.operators import models, tree_grids
 from panelcast.operators.linear import LinearModel
 from panelcast.session import persist_small
 
@@ -217,7 +218,11 @@ def grid_search(folds: list[PreparedFold], algo: str, grid: list[dict], seed: in
     if not keep_failed:
         require_all_folds(folds, algo)
     score = lambda p: score_candidate(folds, algo, p, seed)
-    scores = in_parallel(SparkSession.active(), score, grid)
+    return ranked(algo, grid, in_parallel(SparkSession.active(), score, grid), keep_failed)
+
+
+def ranked(algo: str, grid: list[dict], scores: list[list[FoldScore]], keep_failed: bool = False) -> GridResult:
+    """The candidates with their mean scores and ranks, and the best of them."""
     means = [mean_or_none([None if s.test_mse is None else -s.test_mse for s in sc]) for sc in scores]
     if all(m is None for m in means) and not keep_failed:
         raise RuntimeError(f"every {algo} candidate failed cross-validation")
@@ -226,6 +231,39 @@ def grid_search(folds: list[PreparedFold], algo: str, grid: list[dict], seed: in
     return GridResult(algo, grid, scores, means, ranks, best)
 
 
+class TreeScores:
+    """Scores of boosted trees and forests on prepared folds, many candidates from one growth of trees."""
+
+    def __init__(self, folds: list[PreparedFold], largest_forest: tuple[int, int], seed: int = models.DEFAULT_SEED):
+        require_all_folds(folds, "tree")
+        self.folds, self.seed, self.largest = folds, seed, largest_forest
+        self.blocks = tree_grids.packed_folds([(f.fold, f.train, f.test) for f in folds])
+
+    @cached_property
+    def forests(self) -> dict[tuple[int, int, int], tuple[float, float]] | None:
+        """Errors of all forests up to the largest; None if a fold is too large to grow them in one task."""
+        if self.blocks.groupBy("fold").count().where("count > 1").count():
+            return None
+        return tree_grids.forest_errors(self.blocks, *self.largest, seed=self.seed)
+
+    def forest(self, params: dict) -> list[FoldScore]:
+        if self.forests is None:
+            return score_candidate(self.folds, "forest", params, self.seed)
+        return self._scores(lambda fold: self.forests[fold, params["n_estimators"], params["max_depth"]])
+
+    def boosted(self, grid: list[dict]) -> list[list[FoldScore]]:
+        full, start = [{**models.BOOSTED_DEFAULTS, **p} for p in grid], time.time()
+        errors = tree_grids.boosted_errors(self.blocks, full, models.BOOSTED_DEFAULTS["n_rounds"], self.seed)
+        each = (time.time() - start) / (len(grid) * len(self.folds))
+        return [self._scores(lambda fold, k=k: errors[fold, k], each) for k in range(len(grid))]
+
+    def _scores(self, errors: Callable, fit_time: float = 0.0) -> list[FoldScore]:
+        return [FoldScore(f.fold, f.n_train, f.n_test, *reversed(errors(f.fold)), fit_time) for f in self.folds]
+
+    def grid_search(self, algo: str, grid: list[dict]) -> GridResult:
+        return ranked(algo, grid, self.boosted(grid) if algo == "boosted" else [self.forest(p) for p in grid])
+
+
 def cv_results_rows(res: GridResult) -> list[tuple]:
     rows = []
     for i, (p, sc) in enumerate(zip(res.candidates, res.scores)):

@@ -16,7 +16,7 @@ from panelcast.operators.seasons import name_array
 from panelcast.plans import panel as pp
 from panelcast.session import materialize, work_dir
 from panelcast.sources import experiments
-from panelcast.sources.sinks import write_table
+from panelcast.sources.sinks import read_written, write_table
 
 PRED_KEYS = ("county", "year", "value", "split")
 # Grids searched by the training job, one per model family.
@@ -35,6 +35,7 @@ N_FOLDS = 5
 ADAPTIVE_TRIALS = 20
 ADAPTIVE_STARTUP = 5
 ADAPTIVE_BOUNDS = [(10, 100), (5, 10)]  # n_estimators, max_depth
+LARGEST_FOREST = (100, 10)  # holds every forest of the grid and of the adaptive search
 
 
 class Training:
@@ -222,9 +223,9 @@ def cv_results(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
 
 
-def _adaptive(t: Training, seed: int = models.DEFAULT_SEED, folds=None):
-    folds = t.folds() if folds is None else folds
+def _adaptive(folds: list[tuning.PreparedFold], trees: tuning.TreeScores | None = None, seed: int = models.DEFAULT_SEED):
     doomed = any(pf.train is None for pf in folds)  # then no trial can get an objective, so none is fitted
+    trees = trees or (None if doomed else tuning.TreeScores(folds, LARGEST_FOREST, seed))
     rng = np.random.default_rng(seed)
     space = [(n, d) for n in range(ADAPTIVE_BOUNDS[0][0], ADAPTIVE_BOUNDS[0][1] + 1)
              for d in range(ADAPTIVE_BOUNDS[1][0], ADAPTIVE_BOUNDS[1][1] + 1)]
@@ -235,7 +236,7 @@ def _adaptive(t: Training, seed: int = models.DEFAULT_SEED, folds=None):
             cand = left[int(rng.integers(len(left)))]
         else:
             cand = tuning.propose_tpe(space, trials, rng, ADAPTIVE_BOUNDS)
-        sc = [] if doomed else tuning.score_candidate(folds, "forest", {"n_estimators": cand[0], "max_depth": cand[1]}, seed)
+        sc = [] if doomed else trees.forest({"n_estimators": cand[0], "max_depth": cand[1]})
         trials.append((cand, tuning.objective([s.test_mse for s in sc])))
     ok = [(v, i) for i, (_, v) in enumerate(trials) if v is not None]
     return trials, min(ok)[1] if ok else None
@@ -247,7 +248,7 @@ def adaptive_search(spark: SparkSession, base: str) -> DataFrame:
     A trial fails, with a null objective, if a fold tests a county that its training rows lack. If all fail, none is saved.
     """
     t = Training(spark, base)
-    trials, best = _adaptive(t)
+    trials, best = _adaptive(t.folds())
     if best is not None:
         n, d = trials[best][0]
         model = t.fit("forest", {"n_estimators": n, "max_depth": d})
@@ -310,30 +311,34 @@ def _experiments(spark: SparkSession, base: str, numbers: list[int]) -> DataFram
         raise ValueError(f"no search is defined for experiment(s) {sorted(unknown)}")
     t = Training(spark, base)
     folds = t.folds(lenient=True)
+    trees = tuning.TreeScores(folds, LARGEST_FOREST) if any(EXPERIMENTS[n][0] in ("forest", "boosted") for n in numbers) else None
     root = work_dir(spark, "experiments")
-    rows = []
+    chosen = []
     for number in numbers:
         algo, grid = EXPERIMENTS[number]
         if grid is None:
-            trials, best = _adaptive(t, folds=folds)
+            trials, best = _adaptive(folds, trees)
             (n, d), score = trials[best]
-            params, cv = {"n_estimators": n, "max_depth": d}, None
+            chosen.append((number, algo, {"n_estimators": n, "max_depth": d}, score, None))
         else:
-            res = tuning.grid_search(folds, algo, grid)
-            params, score = grid[res.best], res.mean_test[res.best]
+            res = trees.grid_search(algo, grid) if algo in ("forest", "boosted") else tuning.grid_search(folds, algo, grid)
             cv = spark.createDataFrame(tuning.cv_results_rows(res), tuning.CV_RESULTS_SCHEMA)
+            chosen.append((number, algo, grid[res.best], res.mean_test[res.best], cv))
+
+    def finish(experiment: tuple) -> tuple:
+        number, algo, params, score, cv = experiment
         model = t.fit(algo, params)
         experiments.save(model, root, number, cv)
-        pred = models.scored(model, t.rows)
-        write_table(
-            pred.select("county", "year", "split", F.col("value").alias("y_true"), F.col("prediction").alias("y_pred"),
-                        (F.col("value") - F.col("prediction")).alias("residuals")),
-            f"{root}/experiment_{number}/scored",
+        pred = models.scored(model, t.rows).select(
+            "county", "year", "split", F.col("value").alias("y_true"), F.col("prediction").alias("y_pred"), (F.col("value") - F.col("prediction")).alias("residuals")
         )
-        m = {r["split"]: r["mse"] for r in _split_mse(pred).collect()}
-        rows.append((number, algo, params_json(params), score, m.get("train"), m.get("test")))
+        scored = read_written(spark, write_table(pred, f"{root}/experiment_{number}/scored"))
+        m = {r["split"]: r["mse"] for r in scored.groupBy("split").agg(F.avg(F.pow("residuals", F.lit(2))).alias("mse")).collect()}
+        return number, algo, params_json(params), score, m.get("train"), m.get("test")
+
     return spark.createDataFrame(
-        rows, "experiment int, algorithm string, best_params string, best_score double, train_mse double, test_mse double"
+        tuning.in_parallel(spark, finish, chosen),
+        "experiment int, algorithm string, best_params string, best_score double, train_mse double, test_mse double",
     )
 
 
@@ -343,7 +348,7 @@ def run_experiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tune_linear_models(spark: SparkSession, base: str) -> DataFrame:
-    """The training job for the two linear families only, which takes minutes where boosting takes hours."""
+    """The training job for the two linear families only."""
     return _experiments(spark, base, [0, 3])
 
 
