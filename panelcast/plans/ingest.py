@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import observations as obs
 from panelcast.plans import inputs
 from panelcast.plans.inputs import table
+from panelcast.plans.published import Published
 from panelcast.session import materialize, work_dir
 from panelcast.sources import landed
 from panelcast.sources.sinks import read_written, write_table
@@ -123,16 +124,8 @@ def attach_station_meta(spark: SparkSession, base: str) -> DataFrame:
 
 
 def acquire(spark: SparkSession, base: str, mode: str) -> DataFrame:
-    """Acquisition job: write the assignment and the enriched daily table (partitioned by year)."""
-    assign = materialize(inputs.assignment(spark, base, mode))
-    if assign.limit(1).count() == 0:
-        raise RuntimeError("no station is active over the requested period")
-    out = work_dir(spark, f"station_observations_{mode.lower()}")
-    guard = inputs.input_paths(base)
-    write_table(assign, f"{out}/assignment", inputs=guard)
-    enriched = obs.attach_station_meta(inputs.selected(spark, base, assign), assign)
-    write_table(enriched.withColumn("year", F.year("day")), f"{out}/daily", partition_by=("year",), inputs=guard)
-    return read_written(spark, f"{out}/daily").drop("year")
+    """Acquisition job: publish the assignment and the enriched daily table (partitioned by year)."""
+    return Published(spark, base, mode).observations.table.drop("year")
 
 
 def station_observations(spark: SparkSession, base: str) -> DataFrame:

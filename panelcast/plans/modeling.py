@@ -45,7 +45,8 @@ class Training:
         self.spark = spark
         self.build = pp.build_panel(spark, base)
         self.kept = self.build.kept
-        self.rows = materialize(pp.training_frame(self.build))
+        self.sets = pp.published_training_sets(self.build)
+        self.rows = self.sets.table.select(*pp.TRAINING_COLUMNS)
 
     @property
     def train(self) -> DataFrame:
@@ -380,6 +381,22 @@ def forecast_current_season(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/forecast")
 
 
+def refresh_all_stages(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly run: every stage from station list to forecast, and what its published table holds.
+
+    Stages whose inputs did not change are kept.
+    """
+    t = Training(spark, base)
+    stages = t.build.stages
+    forecast = stages.store.publish("forecast", [t.sets.version, t.build.published.version], lambda: forecast_current_season(spark, base))
+    found = {
+        "located_stations": stages.located, "station_observations": stages.observations, "season_panel": t.build.published,
+        "training_sets": t.sets, "forecast": forecast,
+    }
+    rows = [(step, name, *stage.table.agg(F.count(F.lit(1)), F.count_distinct("county")).first()) for step, (name, stage) in enumerate(found.items(), 1)]
+    return spark.createDataFrame(rows, "step int, stage string, n_rows bigint, n_counties bigint")
+
+
 def shapley_importance(spark: SparkSession, base: str) -> DataFrame:
     """Rank the forest's selected features by mean absolute Shapley attribution over test rows.
 

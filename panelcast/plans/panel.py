@@ -12,9 +12,10 @@ from panelcast.operators import observations as obs
 from panelcast.operators import panel as pn
 from panelcast.operators import seasons as ss
 from panelcast.plans import inputs
-from panelcast.plans.inputs import table
-from panelcast.session import materialize, persist_small, work_dir
+from panelcast.plans.published import Published
+from panelcast.session import persist_small, work_dir
 from panelcast.sources.sinks import read_written, write_table
+from panelcast.sources.stages import Stage
 
 TRAINING_COLUMNS = ["county", "year", "value", "lag_value", "split", "lat", "lon", "elev", "features"]
 
@@ -23,12 +24,17 @@ TRAINING_COLUMNS = ["county", "year", "value", "lag_value", "split", "lat", "lon
 class PanelBuild:
     """A built panel with the fitted state needed to score new seasons."""
 
+    stages: Published
     assignment: DataFrame
     pivoted: DataFrame
     completeness: DataFrame
     kept: list[str]
     static: DataFrame
-    panel: DataFrame
+    published: Stage
+
+    @property
+    def panel(self) -> DataFrame:
+        return self.published.table
 
 
 def enriched(spark: SparkSession, base: str, mode: str = "Nearest") -> DataFrame:
@@ -37,16 +43,15 @@ def enriched(spark: SparkSession, base: str, mode: str = "Nearest") -> DataFrame
 
 
 def build_panel(spark: SparkSession, base: str, period: str = "week", mode: str = "Nearest") -> PanelBuild:
-    """Run the panel job up to the labelled panel. The pivot is materialised once because both
-    the completeness rule and the static join read it."""
-    assign = persist_small(inputs.assignment(spark, base, mode))
-    wide = ss.period_stats_wide(inputs.selected(spark, base, assign), period)
-    pivoted = materialize(ss.pivot_periods(wide, period))
-    completeness = ss.feature_completeness(pivoted)
-    kept = ss.kept_features(completeness)
-    static = pn.attach_static(pivoted, kept, assign)
-    panel = pn.join_target(static, table(spark, base, "county_yields"))
-    return PanelBuild(assign, pivoted, completeness, kept, static, panel)
+    """The panel job up to the labelled panel. Each step reads the published table of the step before,
+    and is computed only if its inputs changed."""
+    stages = Published(spark, base, mode)
+    features = stages.features(period)
+    lists = stages.feature_lists(features, period)
+    kept = ss.kept_features(lists.table)
+    seasons = stages.county_seasons(features, kept, period)
+    panel = stages.panel(seasons, period)
+    return PanelBuild(stages, stages.assignment.table, features.table, lists.table, kept, seasons.table, panel)
 
 
 def calendar_parts(spark: SparkSession, base: str) -> DataFrame:
@@ -157,11 +162,6 @@ def train_val_test_split(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def training_frame(b: PanelBuild, test_years: int = 5) -> DataFrame:
-    """The lagged, complete, split panel: keys, label, lag, split, position and features."""
-    return pn.holdout_split(complete_panel(b), test_years).select(*TRAINING_COLUMNS)
-
-
 def features_and_label(spark: SparkSession, base: str) -> DataFrame:
     """The model inputs: county (categorical), the numeric static columns and each kept feature."""
     b = build_panel(spark, base)
@@ -169,31 +169,18 @@ def features_and_label(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, kind string")
 
 
-def write_training_sets(spark: SparkSession, base: str, b: PanelBuild) -> str:
-    out = work_dir(spark, "training_sets")
-    guard = inputs.input_paths(base)
-    write_table(complete_panel(b), f"{out}/complete", inputs=guard)
-    write_table(training_frame(b), f"{out}/sets", partition_by=("split",), inputs=guard)
-    return out
-
-
-def read_training_sets(spark: SparkSession, out: str, split: str | None = None) -> DataFrame:
-    path = f"{out}/sets" if split is None else f"{out}/sets/split={split}"
-    df = spark.read.parquet(path)
-    if split is not None:
-        df = df.withColumn("split", F.lit(split))
-    return df.select(*TRAINING_COLUMNS)
+def published_training_sets(b: PanelBuild) -> Stage:
+    """The lagged, complete and split rows, as one table partitioned by split. The rows before the split are published too."""
+    lagged = b.stages.store.publish("complete_rows", [b.published.version], lambda: complete_panel(b))
+    return b.stages.store.publish("training_sets", [lagged.version], lambda: pn.holdout_split(lagged.table).select(*TRAINING_COLUMNS), ("split",))
 
 
 def training_sets(spark: SparkSession, base: str) -> DataFrame:
-    """Preprocessing job: lag, drop incomplete rows, split off the last five years, write the sets."""
-    b = build_panel(spark, base)
-    out = write_training_sets(spark, base, b)
-    return read_training_sets(spark, out)
+    """Preprocessing job: lag, drop incomplete rows, split off the last five years, publish the sets."""
+    return published_training_sets(build_panel(spark, base)).table.select(*TRAINING_COLUMNS)
 
 
 def load_splits(spark: SparkSession, base: str) -> DataFrame:
-    """Reload the written sets, the train and test parts read separately and stacked."""
-    b = build_panel(spark, base)
-    out = write_training_sets(spark, base, b)
-    return read_training_sets(spark, out, "train").unionByName(read_training_sets(spark, out, "test"))
+    """Reload the published sets, the train and test parts read separately and stacked."""
+    sets = training_sets(spark, base)
+    return sets.where("split = 'train'").unionByName(sets.where("split = 'test'"))

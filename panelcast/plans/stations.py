@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import regions, stations
 from panelcast.plans import inputs
 from panelcast.plans.inputs import table
-from panelcast.session import work_dir
-from panelcast.sources.sinks import read_written, write_table
+from panelcast.plans.published import Published
 
 
 # County list with one trailing ' County' removed and the name trimmed.
@@ -48,11 +47,8 @@ def attach_region_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_stations(spark: SparkSession, base: str) -> DataFrame:
-    """Station-location job: locate, attach codes, write the located-station table and read it back."""
-    out = work_dir(spark, "located_stations")
-    df = inputs.located(spark, base, extra=("station_name", "network"))
-    write_table(df, out, inputs=inputs.input_paths(base))
-    return read_written(spark, out)
+    """Station-location job: locate, attach codes and publish the table that later jobs read."""
+    return Published(spark, base).located.table
 
 
 def active_stations(spark: SparkSession, base: str) -> DataFrame:
