@@ -19,12 +19,14 @@ from pyspark.sql.types import DoubleType
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.spans import Words, mix, slices
-from panelcast.session import materialize
+from panelcast.session import bounded_broadcast, materialize
 
 RUN = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 SLOTS = 1 << 20
+FEW_NODES = 1_000_000  # about 30 MB as a broadcast table
+SLICE = 1 << 18  # bytes of text signed at once; their arrays take about 35 times as much
 
 
 def bags(texts: pa.ChunkedArray | pa.Array, run: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -74,34 +76,31 @@ def signatures(row: np.ndarray, run: np.ndarray, times: np.ndarray, rows: int, s
 
 
 def _sign(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document its node (a hash of the whole bag), the keys of its bands, and the bag as sorted 32-bit hashes."""
     for whole in tables:
-        for batch in slices(whole, 1):
+        for batch in slices(whole, 1, SLICE):
             row, run, times, n = bags(batch.column(1))
-            bag = np.zeros(n, np.uint64)
-            np.add.at(bag, row, mix(run ^ mix(times.astype(np.uint64))))
+            node = np.zeros(n, np.uint64)
+            np.add.at(node, row, mix(run ^ mix(times.astype(np.uint64))))
             filled = np.bincount(row, minlength=n) > 0
             parts = signatures(row, run, times, n, BANDS * ROWS).view(np.uint64).reshape(n, BANDS, ROWS)
             key = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
             for k in range(ROWS):
                 key = mix(key * np.uint64(31) + parts[:, :, k])
             cut = np.append(0, np.cumsum(np.where(filled, BANDS, 0))).astype(np.int32)
+            short = np.repeat((run >> np.uint64(32)).astype(np.uint32), times)
+            ends = np.append(0, np.cumsum(np.bincount(row, times, n).astype(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(mix(bag).view(np.int64), mask=~filled), pa.ListArray.from_arrays(cut, key[filled].reshape(-1).view(np.int64))],
-                ["doc_id", "node", "bands"],
+                [
+                    batch.column(0),
+                    pa.array(mix(node).view(np.int64), mask=~filled),
+                    pa.ListArray.from_arrays(cut, key[filled].reshape(-1).view(np.int64)),
+                    pa.array([short[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                ],
+                ["doc_id", "node", "bands", "bag"],
             )
 
 
-def _bag_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in tables:
-        for batch in slices(whole, 0):
-            row, run, times, n = bags(batch.column(0))
-            bag = np.zeros(n, np.uint64)
-            np.add.at(bag, row, mix(run ^ mix(times.astype(np.uint64))))
-            short = np.repeat((run >> np.uint64(32)).astype(np.uint32), times)
-            cut = np.searchsorted(np.repeat(row, times), np.arange(n + 1))
-            yield pa.RecordBatch.from_arrays([pa.array(mix(bag).view(np.int64)), pa.array([short[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())], ["node", "bag"])
-
-
 @F.arrow_udf(DoubleType())
 def bag_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two sorted bags of 32-bit hashes: common over all."""
@@ -201,7 +200,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     copies of each other. An empty table gives an empty result.
     """
     own = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = materialize(own.mapInArrow(_sign, "doc_id long, node long, bands array<long>"))
+    signed = materialize(own.mapInArrow(_sign, "doc_id long, node long, bands array<long>, bag binary"))
     nodes = signed.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("band"))
     # the least node once the band's bits are mixed in, so that every band picks another
@@ -209,9 +208,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     first = members.groupBy("band").agg(pick, F.count(F.lit(1)).alias("size")).where("size > 1")
     open_ = materialize(members.join(first, "band").select("band", "node", F.col("least").bitwiseXOR(F.col("band")).alias("pivot"), "size"))
 
-    wanted = signed.join(open_.select("node").distinct(), "node", "left_semi").select(F.col("doc_id").alias("wanted")).distinct()
-    texts = own.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    held = materialize(texts.mapInArrow(_bag_rows, "node long, bag binary").groupBy("node").agg(F.any_value("bag").alias("bag")))
+    # few texts share a band, so their nodes mostly fit a broadcast and the other bags stay where they are
+    shared = bounded_broadcast(materialize(open_.select("node").distinct()), FEW_NODES)
+    held = materialize(signed.select("node", "bag").join(shared, "node", "left_semi").groupBy("node").agg(F.any_value("bag").alias("bag")))
 
     def alike(pairs: DataFrame) -> DataFrame:
         left = pairs.distinct().join(held.withColumnRenamed("bag", "x").withColumnRenamed("node", "a"), "a")
@@ -233,5 +232,5 @@ def near_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents, with the same columns, that have the smallest id of their group; of equal rows, one."""
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct().alias("first")
+    return docs.alias("all").join(first, F.col("all.doc_id").eqNullSafe(F.col("first.doc_id")), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -48,3 +48,12 @@ def test_large_group_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_with_any_further_columns(spark):
+    """Made-up copies, with columns named like those that the grouping uses."""
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text, "a", 5), (2, text, "b", 6), (3, "else", "c", 7), (3, "else", "c", 7)], "doc_id long, text string, first string, class_id int")
+    kept = near_dedup.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["first"] for r in kept.collect()) == ["a", "c"]
