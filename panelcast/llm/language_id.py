@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.spans import slices
+from panelcast.session import bounded_broadcast, materialize
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -51,7 +52,7 @@ def _drawn(docs: DataFrame, lang_col: str, sample: int) -> DataFrame:
     """(lang, text) of about `sample` documents of each non-null language, the same on every run."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col("text").isNotNull()).select(F.col(lang_col).alias("lang"), "text")
     share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
-    return labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+    return labelled.join(bounded_broadcast(materialize(share), 10_000), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
 
 
 def learn_profiles(docs: DataFrame, lang_col: str = "lang", sample: int = 3000, size: int = PROFILE) -> dict[str, list[int]]:
