@@ -7,6 +7,8 @@ documents table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +16,45 @@ from panelcast.llm import decontamination, language_id, near_dedup, sentence_pie
 from panelcast.session import checkpoint_root
 
 
+TEXTS_AT_ONCE = 500
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hands Python workers few texts at a time, as Spark's 10,000 rows of long texts fill an executor's memory."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language could be recognised."""
     return language_id.in_known_language(docs)
 
 
+@in_small_batches
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of nearly equal ones."""
     return near_dedup.one_of_each_group(docs)
 
 
+@in_small_batches
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 20 words or more that occurred earlier."""
     return substring_dedup.without_repeated_passages(docs)
 
 
+@in_small_batches
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
     return decontamination.without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@in_small_batches
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document, and a digest of the text that they decode to."""
     return sentence_pieces.encoded_and_decoded(docs, sentence_pieces.model_path())
