@@ -27,11 +27,12 @@ def _place(value: Column, bounds: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.element_at(table, at + step) < value, at + step).otherwise(at))
 
 
-def in_chunks(docs: DataFrame, chunk_bytes: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False) -> tuple[DataFrame, int]:
-    """(chunk, doc_id, text[, row]) dealt out by chunk, and the number of chunks.
+def in_chunks(docs: DataFrame, chunk_bytes: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False, per_bucket: int = 1) -> tuple[DataFrame, int]:
+    """(chunk, doc_id, text[, row]) dealt out by chunk, and the number of buckets for its questions.
 
-    Chunks are ranges of the id, so an earlier chunk holds only smaller ids. keep_row adds the
-    other columns as one struct, whatever their names.
+    Chunks are ranges of the id, so an earlier chunk holds only smaller ids. There is one bucket
+    (and one partition) for every `per_bucket` chunks. keep_row adds the other columns as one
+    struct, whatever their names.
     """
     size = F.octet_length(F.col(text_col))
     total, rows = docs.agg(F.sum(size), F.count(F.lit(1))).first()
@@ -44,7 +45,7 @@ def in_chunks(docs: DataFrame, chunk_bytes: int = 4 << 20, id_col: str = "doc_id
     columns = [_place(doc_id, bounds).alias("chunk"), doc_id.alias("doc_id"), F.col(text_col).alias("text")]
     if keep_row:
         columns.append(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row"))
-    n = len(bounds) + 1
+    n = len(bounds) // per_bucket + 1
     return docs.select(*columns).repartition(n, "chunk"), n
 
 

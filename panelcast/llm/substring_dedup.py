@@ -73,7 +73,7 @@ def _without(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray)
     return b"".join(text[a:b] for a, b in cuts)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False, chunk_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False, chunk_bytes: int = 2 << 20) -> DataFrame:
     """Each document without the words of any `window`-word run that starts earlier in the collection.
 
     Earlier means in a smaller id, or in the same text further left; windows are judged on the
@@ -86,7 +86,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     gives an empty result.
     """
     block = window // 2
-    dealt, n = chunks.in_chunks(docs, chunk_bytes, id_col, text_col, keep_row)
+    dealt, n = chunks.in_chunks(docs, chunk_bytes, id_col, text_col, keep_row, per_bucket=4)
     grouped = dealt.groupBy("chunk")
 
     def ask_blocks(key: tuple, table: pa.Table) -> pa.Table:
