@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.memory import lean_batches
 from panelcast.llm.spans import slices, span_hashes, text_bytes
 
 WINDOW = 8
@@ -223,7 +224,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, w
                         ["doc_id", "item_id", "coverage", "verbatim"],
                     )
 
-        result = result.unionByName(own.mapInArrow(search, schema))
+        result = result.unionByName(own.mapInArrow(lean_batches(search), schema))
     return result
 
 
@@ -239,7 +240,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
                     keep[[row for row, *_ in questions.found(batch.column(column), coverage)]] = False
                     yield batch.filter(pa.array(keep))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = docs.mapInArrow(lean_batches(clean), docs.schema)
     return docs
 
 

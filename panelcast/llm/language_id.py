@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.memory import give_back, lean_batches
 from panelcast.llm.spans import slices
 from panelcast.session import bounded_broadcast, materialize
 
@@ -70,7 +71,7 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", sample: int = 3000,
                 codes, times = np.unique(np.concatenate([ngrams(r["text"]) for r in rows if r["lang"] == lang]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(times)], ["lang", "code", "times"])
 
-    totals = drawn.mapInArrow(count, "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
+    totals = drawn.mapInArrow(lean_batches(count), "lang string, code long, times long").groupBy("lang", "code").agg(F.sum("times").alias("times"))
     ranked = totals.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("times")).alias("t"), "code"))), 1, size).alias("top"))
     return {r.lang: [x.code for x in r.top] for r in ranked.collect() if r.top}
 
@@ -117,6 +118,7 @@ def predictor(profiles: dict[str, list[int]], size: int = PROFILE, limits: dict[
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         found = [judge(t.as_py()) for t in texts]
+        give_back()
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
     return predict

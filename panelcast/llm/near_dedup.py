@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.llm.components import connected_components
+from panelcast.llm.memory import give_back, lean_batches
 from panelcast.llm.spans import Words, mix, slices
 from panelcast.session import bounded_broadcast, materialize
 
@@ -110,6 +111,7 @@ def bag_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         both = np.sort(np.concatenate([_numbered(x), _numbered(y)]))
         common = int((both[1:] == both[:-1]).sum())
         out.append(common / max(1, len(x) + len(y) - common))
+    give_back()
     return pa.array(out, pa.float64())
 
 
@@ -142,7 +144,7 @@ def rare_runs(held: DataFrame, similarity: float) -> DataFrame:
     runs that share a counter only seem more frequent. p0 to p3 hold a bit for each of 256 classes
     of runs: whether the bag has an odd number of them.
     """
-    counted = held.select("bag").mapInArrow(_count_runs, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counted = held.select("bag").mapInArrow(lean_batches(_count_runs), "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(SLOTS, np.int32)
     times[counted.column("slot").to_numpy()] = np.minimum(counted.column("times").to_numpy(), (1 << 31) - 1)
 
@@ -161,7 +163,7 @@ def rare_runs(held: DataFrame, similarity: float) -> DataFrame:
                     ["run", "node", "group", "members", "size", "place", "p0", "p1", "p2", "p3"],
                 )
 
-    return held.select("node", "bag", "group", "members").mapInArrow(rarest, "run long, node long, group long, members long, size long, place long, p0 long, p1 long, p2 long, p3 long")
+    return held.select("node", "bag", "group", "members").mapInArrow(lean_batches(rarest), "run long, node long, group long, members long, size long, place long, p0 long, p1 long, p2 long, p3 long")
 
 
 def _left_over(open_: DataFrame, roots: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
@@ -200,7 +202,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     copies of each other. An empty table gives an empty result.
     """
     own = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = materialize(own.mapInArrow(_sign, "doc_id long, node long, bands array<long>, bag binary"))
+    signed = materialize(own.mapInArrow(lean_batches(_sign), "doc_id long, node long, bands array<long>, bag binary"))
     nodes = signed.where("node is not null").groupBy("node").agg(F.any_value("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("band"))
     # the least node once the band's bits are mixed in, so that every band picks another

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from panelcast.llm.memory import lean_batches, lean_groups
 from panelcast.llm.spans import slices
 
 WORD = re.compile(r"(?<=[^\s▁])(?= [^\s▁])")
@@ -178,8 +179,8 @@ def encode_giants(texts: DataFrame, model_file: str, chunk: int) -> DataFrame:
             ids = [np.frombuffer(pieces.trace(r["part"], r["left"], r["right"], r["entry"], r["leave"]), np.int32) for r in table.to_pylist()]
             yield pa.RecordBatch.from_arrays([table.column("text_key"), table.column("k"), pa.array(ids, pa.list_(pa.int32()))], ["text_key", "k", "ids"])
 
-    cuts = rows.mapInArrow(transfer, "text_key long, k int, height int, matrix binary").groupBy("text_key").applyInArrow(combine, "text_key long, k int, entry int, leave int")
-    traced = rows.join(cuts, ["text_key", "k"]).mapInArrow(trace, "text_key long, k int, ids array<int>")
+    cuts = rows.mapInArrow(lean_batches(transfer), "text_key long, k int, height int, matrix binary").groupBy("text_key").applyInArrow(lean_groups(combine), "text_key long, k int, entry int, leave int")
+    traced = rows.join(cuts, ["text_key", "k"]).mapInArrow(lean_batches(trace), "text_key long, k int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("k", "ids")))
     return traced.groupBy("text_key").agg(F.flatten(F.transform(in_order, lambda x: x.ids)).alias("ids"))
 
@@ -205,7 +206,7 @@ def encode(docs: DataFrame, model_file: str, giant: int = 100_000, chunk: int =
     giants = own.where(is_giant)
     done = encode_giants(giants.select("text"), model_file, chunk)
     long_ = giants.select("doc_id", F.xxhash64("text").alias("text_key")).join(done, "text_key").select("doc_id", "ids")
-    return own.where(~is_giant).mapInArrow(whole, "doc_id long, ids array<int>").unionByName(long_)
+    return own.where(~is_giant).mapInArrow(lean_batches(whole), "doc_id long, ids array<int>").unionByName(long_)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -223,7 +224,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 texts = plain.decode([i or [] for i in ids]) if ids else []
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([None if i is None else t for i, t in zip(ids, texts, strict=True)], pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(restore, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(lean_batches(restore), "doc_id long, ids array<int>, text string")
 
 
 def model_path() -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import chunks
+from panelcast.llm.memory import lean_groups
 from panelcast.llm.spans import Words, covered
 
 WINDOW = 20
@@ -133,14 +134,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         }
         return pa.table(out | ({"row": table.column("row")} if keep_row else {}))
 
-    blocks = grouped.applyInArrow(ask_blocks, chunks.ANSWER)
-    anchors = blocks.groupBy("bucket").applyInArrow(_anchors_met, chunks.ANSWER)
-    windows = grouped.cogroup(anchors.groupBy("chunk")).applyInArrow(ask_windows, chunks.ANSWER)
-    seen = windows.groupBy("bucket").applyInArrow(_seen_before, chunks.ANSWER)
+    blocks = grouped.applyInArrow(lean_groups(ask_blocks), chunks.ANSWER)
+    anchors = blocks.groupBy("bucket").applyInArrow(lean_groups(_anchors_met), chunks.ANSWER)
+    windows = grouped.cogroup(anchors.groupBy("chunk")).applyInArrow(lean_groups(ask_windows), chunks.ANSWER)
+    seen = windows.groupBy("bucket").applyInArrow(lean_groups(_seen_before), chunks.ANSWER)
     schema = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
     if keep_row:
         schema += f", row {dealt.schema['row'].dataType.simpleString()}"
-    return grouped.cogroup(seen.groupBy("chunk")).applyInArrow(cut, schema)
+    return grouped.cogroup(seen.groupBy("chunk")).applyInArrow(lean_groups(cut), schema)
 
 
 def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
