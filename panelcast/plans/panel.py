@@ -14,6 +14,7 @@ from panelcast.operators import seasons as ss
 from panelcast.plans import inputs
 from panelcast.plans.published import Published
 from panelcast.session import persist_small, work_dir
+from panelcast.sources.delimited import read_delimited, write_delimited
 from panelcast.sources.sinks import read_written, write_table
 from panelcast.sources.stages import Stage
 
@@ -99,16 +100,20 @@ def join_target(spark: SparkSession, base: str) -> DataFrame:
     return build_panel(spark, base).panel
 
 
-def write_panel(spark: SparkSession, base: str, b: PanelBuild, name: str) -> str:
-    """Write the wide panel (one column per kept feature, label as ``Value``) and the feature lists."""
-    out = work_dir(spark, name)
-    guard = inputs.input_paths(base)
+def wide_panel(b: PanelBuild) -> DataFrame:
+    """The panel with one column per kept feature and the label as ``Value``."""
     vals = b.panel.withColumn("_v", ss.feature_values(F.col("features"), b.kept))
-    wide = vals.select(
+    return vals.select(
         "year", *[F.col("_v")[i].alias(k) for i, k in enumerate(b.kept)], "lat", "lon", "elev", "county",
         F.col("value").alias("Value"),
     )
-    write_table(wide, f"{out}/wide", inputs=guard)
+
+
+def write_panel(spark: SparkSession, base: str, b: PanelBuild, name: str) -> str:
+    """Write the wide panel (one column per kept feature, label as ``Value``) and the feature lists."""
+    out = work_dir(spark, name)
+    guard = inputs.input_paths(base)
+    write_table(wide_panel(b), f"{out}/wide", inputs=guard)
     write_table(b.completeness, f"{out}/feature_lists", inputs=guard)
     write_table(b.panel, f"{out}/panel", inputs=guard)
     return out
@@ -130,6 +135,21 @@ def season_panel_monthly(spark: SparkSession, base: str) -> DataFrame:
     return _panel_job(spark, base, "month_label", "season_panel_monthly")
 
 
+def exchange_panel_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Hand the wide panel on as comma-separated text with a header, and return what reading it gives.
+
+    Other tools read the text; the typed rows that come back prove that nothing was lost in it.
+    """
+    b = build_panel(spark, base)
+    wide = wide_panel(b)
+    path = f"{work_dir(spark, 'panel_text')}/panel"
+    write_delimited(wide, path)
+    back = read_delimited(spark, path, wide.schema)
+    names = F.array(*(F.lit(k) for k in b.kept)).cast("array<string>")
+    values = F.array(*(F.col(f"`{k}`") for k in b.kept)).cast("array<double>")
+    return back.select("year", "county", "lat", "lon", "elev", F.col("Value").alias("value"), F.map_from_arrays(names, values).alias("features"))
+
+
 def _lag_columns(df: DataFrame) -> DataFrame:
     return df.select("county", "year", "value", "lag_value")
 
