@@ -60,10 +60,9 @@ def complete_rows(lagged: DataFrame, kept: list[str], required: tuple[str, ...]
     cond = F.lit(True)
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    # One size test over the map instead of a term per feature keeps the filter small enough
-    # for whole-stage code generation with hundreds of features.
-    names = name_array(kept)
-    present = F.map_filter("features", lambda k, v: v.isNotNull() & F.array_contains(names, k))
+    # One size test instead of a term per feature keeps the filter small enough for whole-stage
+    # code generation, and the intersection hashes the names, so a row costs one look at each.
+    present = F.array_intersect(F.map_keys(F.map_filter("features", lambda k, v: v.isNotNull())), name_array(kept))
     return lagged.filter(cond & (F.size(present) == len(kept)))
 
 
