@@ -71,12 +71,15 @@ def bad_hosts(measured: DataFrame, rules: dict[str, str], limit: float) -> DataF
     sums = [F.count_if(F.expr(test)).alias(f"failed_{k}") for k, test in enumerate(rules.values())]
     hosts = materialize(measured.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("n"), *sums))
     rates = [F.col(f"failed_{k}") / F.col("n") for k in range(len(rules))]
-    moments = hosts.agg(*(f(r) for r in rates for f in (F.avg, F.var_pop))).first()
+    moments = hosts.agg(F.avg(1 / F.col("n")), *(f(r) for r in rates for f in (F.avg, F.var_pop))).first()
     bad = F.lit(False)
     for k, rate in enumerate(rates):
-        mean, variance = moments[2 * k] or 0.0, moments[2 * k + 1] or 0.0
-        # moments of a beta distribution; hosts that all agree give a prior worth many documents
-        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1000.0) if variance else 1000.0
+        mean, variance = moments[2 * k + 1] or 0.0, moments[2 * k + 2] or 0.0
+        # Moments of a beta distribution. Rates of small hosts also differ by chance, by mean * (1 - mean) / n
+        # for n documents if all hosts were alike; only what lies beyond that tells how much hosts differ.
+        chance = mean * (1 - mean) * (moments[0] or 0.0)
+        differ = (variance - chance) / (1 - moments[0]) if moments[0] and moments[0] < 1 else 0.0
+        weight = min(max(mean * (1 - mean) / differ - 1, 1.0), 1000.0) if differ > 0 else 1000.0
         bad = bad | ((rate * F.col("n") + mean * weight) / (F.col("n") + weight) > limit)
     return hosts.where(bad).select("host")
 

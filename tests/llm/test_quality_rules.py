@@ -38,3 +38,11 @@ def test_a_bad_host_takes_down_its_documents_and_a_small_one_does_not(spark):
     kept = {(r.host, r.base_failed): r.kept for r in quality_rules.judge_documents(docs).collect()}
     assert kept[("host3", False)] and kept[("tiny", False)]
     assert not kept[("spam", False)] and not kept[("host3", True)]
+
+
+def test_one_bad_document_does_not_condemn_hosts_of_one_document(spark):
+    """Made-up hosts with a single document each, of which one in twenty is full of symbols."""
+    good = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, good + " ####" * 20 if i % 20 == 0 else good, f"host{i}") for i in range(200)], "doc_id long, text string, source string")
+    rules = {"many_symbols": "20 * n_symbols > word_chars"}
+    assert quality_rules.judge_documents(docs, rules=rules).where("not base_failed and not kept").count() == 0
