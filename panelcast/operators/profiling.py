@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.ranks import exact_quantiles
 from panelcast.operators.seasons import feature_values, name_array
 from panelcast.session import bounded_broadcast
 
@@ -46,14 +47,15 @@ def describe(long: DataFrame, exact: bool = True, accuracy: int = 10_000) -> Dat
     """count, mean, sample std, min, quartiles and max per column.
 
     Exact quartiles interpolate between order statistics; the approximate form uses
-    ``percentile_approx`` with rank error at most 1 / ``accuracy`` and never sorts a column.
+    ``percentile_approx`` with rank error at most 1 / ``accuracy`` and reads the column once.
     """
-    q = (F.percentile(F.col("v"), QUARTILES) if exact
-         else F.percentile_approx(F.col("v"), QUARTILES, accuracy))
+    approximate = [] if exact else [F.percentile_approx(F.col("v"), QUARTILES, accuracy).alias("q")]
     out = long.groupBy("column").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("q"), F.max("v").alias("max"),
+        F.min("v").alias("min"), F.max("v").alias("max"), *approximate,
     )
+    if exact:
+        out = out.join(exact_quantiles(long, QUARTILES, accuracy).select("column", "q"), "column", "left")
     return out.select(
         "column", "count", "mean", "std", "min",
         F.col("q")[0].cast("double").alias("p25"), F.col("q")[1].cast("double").alias("p50"),
@@ -107,7 +109,7 @@ def histogram(long: DataFrame) -> DataFrame:
 
 def box_stats(long: DataFrame) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR of the box, and the outlier count."""
-    q = long.groupBy("column").agg(F.percentile(F.col("v"), QUARTILES).alias("q")).select(
+    q = exact_quantiles(long, QUARTILES).select(
         "column", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     q = bounded_broadcast(q, MAX_BROADCAST_COLUMNS)
