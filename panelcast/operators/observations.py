@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast import config
 from panelcast.functions.calendar import parse_day
 from panelcast.functions.text import is_bad_text, measure_from_text, nan_to_null
 from panelcast.session import bounded_broadcast
+from panelcast.sources.keyed import KeyedTable
 
 # Station assignments are bounded by the county count; broadcast them below this size.
 MAX_BROADCAST_ASSIGNMENT = 1_000_000
@@ -68,6 +70,24 @@ def file_candidates(landed_rows: DataFrame) -> DataFrame:
     )
 
 
+def receipt_order() -> Column:
+    """What decides between candidates for one key: the later receipt; then a file line, its file and its line."""
+    rank = F.when(F.col("source") == "file", SOURCE_RANK["file"]).otherwise(SOURCE_RANK["feed"])
+    return F.struct(
+        F.col("received_at").alias("r"),
+        rank.alias("s"),
+        F.coalesce(F.col("file_id"), F.lit(-1).cast("long")).alias("f"),
+        F.coalesce(F.col("line_no"), F.lit(-1)).alias("l"),
+    )
+
+
+def observation_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The lasting table of current observations under `root`, partitioned by year."""
+    measures = ", ".join(f"{m} double" for m in config.MEASURES)
+    schema = T.StructType.fromDDL(f"station string, day date, {measures}, received_at timestamp_ntz, source string, file_id long, line_no int")
+    return KeyedTable(spark, root, schema, ("station", "day"), receipt_order, lambda: F.year("day"))
+
+
 def latest_per_key(candidates: DataFrame, keys=("station", "day")) -> DataFrame:
     """Keep, per key, the candidate with the greatest receipt; ties go to a file line, then the
     greater file id, then the greater line number.
@@ -75,14 +95,7 @@ def latest_per_key(candidates: DataFrame, keys=("station", "day")) -> DataFrame:
     Written as one ``max`` over an ordering struct, which Spark combines map-side, so a station
     that sends many summaries per day (a hot key) is reduced before the shuffle.
     """
-    rank = F.when(F.col("source") == "file", SOURCE_RANK["file"]).otherwise(SOURCE_RANK["feed"])
-    order = F.struct(
-        F.col("received_at").alias("r"),
-        rank.alias("s"),
-        F.coalesce(F.col("file_id"), F.lit(-1).cast("long")).alias("f"),
-        F.coalesce(F.col("line_no"), F.lit(-1)).alias("l"),
-        F.struct(*config.MEASURES, "received_at", "source").alias("v"),
-    )
+    order = F.struct(receipt_order().alias("o"), F.struct(*config.MEASURES, "received_at", "source").alias("v"))
     return (
         candidates.groupBy(*keys)
         .agg(F.max(order).alias("m"))

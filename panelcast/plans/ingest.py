@@ -110,8 +110,20 @@ def quarantine_bad_values(spark: SparkSession, base: str) -> DataFrame:
     return read_written(spark, out)
 
 
+def update_observations(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Bring the lasting observation table under `root` up to date with the feed and the downloads.
+
+    It may run again at any time, also after a stop: only years with new or revised records are rewritten.
+    """
+    current = obs.observation_table(spark, root)
+    current.upsert(obs.feed_candidates(table(spark, base, "daily_obs")))
+    current.upsert(obs.file_candidates(inputs.landed_rows(spark, base)))
+    return current.read().drop("file_id", "line_no")
+
+
 def current_observations(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.current(spark, base)
+    """The current record of every station and day, from a table of its own for this run."""
+    return update_observations(spark, base, work_dir(spark, "current_observations"))
 
 
 def select_observations(spark: SparkSession, base: str) -> DataFrame:

@@ -44,9 +44,5 @@ def landed_rows(spark: SparkSession, base: str) -> DataFrame:
     return landed.ingest_landed(table(spark, base, "landed_files"))
 
 
-def current(spark: SparkSession, base: str) -> DataFrame:
-    return obs.current_observations(table(spark, base, "daily_obs"), landed_rows(spark, base))
-
-
 def selected(spark: SparkSession, base: str, assigned: DataFrame) -> DataFrame:
     return obs.select_observations(table(spark, base, "daily_obs"), landed_rows(spark, base), assigned)
