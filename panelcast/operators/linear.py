@@ -1,7 +1,7 @@
 """Least squares, Lasso and the Lasso feature selector, fitted from sufficient statistics.
 
 Each fit makes one distributed pass: every partition reduces its rows to ``X'X``, ``X'y``,
-column sums and the row count with NumPy (``mapInPandas``), and ``Summarizer.sum`` adds the
+column sums and the row count with NumPy (``mapInArrow``), and ``Summarizer.sum`` adds the
 partition blocks inside the JVM. Only this p x p system, bounded by the feature count and not
 by the row count, reaches the driver, where the small solve runs: the minimum-norm least-squares
 solution, or coordinate descent for the L1 penalty iterated to a tight tolerance.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -38,16 +38,17 @@ class Moments:
         self.xtx, self.xty = xtx / n, xty / n
 
 
-def _partition_sums(p: int, x_col: str, y_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _partition_sums(p: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, sx, sy = 0, np.zeros(p), 0.0
         xtx, xty, yty = np.zeros((p, p)), np.zeros(p), 0.0
         for b in batches:
-            if len(b) == 0:
+            if b.num_rows == 0:
                 continue
-            x = np.vstack(b[x_col].to_numpy()).astype(float) if p else np.zeros((len(b), 0))
-            y = b[y_col].to_numpy(dtype=float)
-            n += len(b)
+            # a view of the batch: wide rows are not copied
+            x = b.column(0).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, p)
+            y = b.column(1).to_numpy(zero_copy_only=False).astype(float)
+            n += b.num_rows
             sx += x.sum(axis=0)
             sy += y.sum()
             xtx += x.T @ x
@@ -56,14 +57,14 @@ def _partition_sums(p: int, x_col: str, y_col: str):
         if n:
             iu = np.triu_indices(p)
             out = np.concatenate([[float(n)], sx, [sy], xtx[iu], xty, [yty]])
-            yield pd.DataFrame({"s": [out]})
+            yield pa.RecordBatch.from_arrays([pa.array([out], pa.list_(pa.float64()))], ["s"])
 
     return run
 
 
 def moments(df: DataFrame, x_col: str, y_col: str, p: int) -> Moments:
     """One pass over ``df`` for the sufficient statistics of a linear fit on ``p`` features."""
-    parts = df.select(x_col, y_col).mapInPandas(_partition_sums(p, x_col, y_col), "s array<double>")
+    parts = df.select(x_col, y_col).mapInArrow(_partition_sums(p), "s array<double>")
     total = parts.select(Summarizer.sum(array_to_vector("s")).alias("t")).first()
     if total is None or total["t"] is None:
         raise ValueError("cannot fit a linear model on zero rows")

@@ -8,7 +8,7 @@ all its levels in one task. A larger one takes a Spark job for each level, in wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +21,7 @@ from panelcast.session import materialize
 
 BINS = 32
 BLOCK_ROWS = 20_000
+CELLS = 1 << 20  # sums, or bins of rows, that a task holds at once
 SAMPLE_ROWS = 10_000  # rows from which bin limits are learned
 TOGETHER = 15  # candidates that one task grows
 KEEP_EVERY = 10  # rounds after which predictions are written, so that later jobs need not repeat them
@@ -72,37 +73,53 @@ def uniform(place: np.ndarray, seed: int) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))).astype(np.float64) / 2.0**64
 
 
-def level_sums(trees: Trees, level: int, bins: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weight and weighted target by candidate, node of the level, feature and bin."""
+def level_sums(trees: Trees, level: int, bins: np.ndarray, target: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
+    """Weight and weighted target by candidate, node of the level, feature and bin, for a few features at a time."""
     (candidates, _), width, nodes = trees.feature.shape, bins.shape[1], 2**level
     node = trees.reach(bins, level) - (nodes - 1)
     own, row = np.nonzero((node >= 0) & (weight > 0))
-    cell = ((own * nodes + node[own, row])[:, None] * width + np.arange(width)) * BINS + bins[row]
-    size = candidates * nodes * width * BINS
-    add = lambda x: np.bincount(cell.reshape(-1), np.repeat(x[own, row], width), size)
-    return np.stack([add(weight), add(weight * target)], -1).reshape(candidates, nodes, width, BINS, 2)
-
-
-def choose_splits(trees: Trees, level: int, sums: np.ndarray, rules: Rules, seed: int) -> None:
-    """Set the values of a level's nodes, and the splits of those that gain enough in variance."""
-    candidates, nodes, width, _, _ = sums.shape
-    first = nodes - 1
-    n, total = np.moveaxis(sums[:, :, 0].sum(2), -1, 0)
-    trees.value[:, first : first + nodes] = total / np.maximum(n, 1e-300)
-    left = np.cumsum(sums, 3)[:, :, :, :-1]
-    n_left, total_left = left[..., 0], left[..., 1]
-    n_right, total_right = n[:, :, None, None] - n_left, total[:, :, None, None] - total_left
-    some = lambda x: np.maximum(x, 1e-300)
-    gain = (total_left**2 / some(n_left) + total_right**2 / some(n_right) - (total**2 / some(n))[:, :, None, None]) / some(n)[:, :, None, None]
+    place, weight = own * nodes + node[own, row], weight[own, row]
+    values = weight, weight * target[own, row]
+    together = max(1, CELLS // max(len(row), candidates * nodes * BINS))
+    for first in range(0, width, together):
+        some = bins[:, first : first + together]
+        count = some.shape[1]
+        cell = ((place[:, None] * count + np.arange(count)) * BINS + some[row]).reshape(-1)
+        sums = [np.bincount(cell, np.repeat(x, count), candidates * nodes * count * BINS) for x in values]
+        yield np.stack(sums, -1).reshape(candidates, nodes, count, BINS, 2)
+
+
+def choose_splits(trees: Trees, level: int, parts: Iterable[np.ndarray], width: int, rules: Rules, seed: int) -> None:
+    """Set the values of a level's nodes, and the splits of those that gain enough in variance. parts: the sums of all features, in order."""
+    nodes, first = 2**level, 0
     drawn = np.argsort(np.argsort(uniform(np.arange(width), seed))) < np.ceil(rules.feature_share * width)[:, None]
     least = rules.least_rows[:, None, None, None]
-    allowed = (n_left >= least) & (n_right >= least) & drawn[:, None, :, None] & (rules.depth > level)[:, None, None, None]
-    gain = np.where(allowed, gain, -1.0).reshape(candidates, nodes, -1)
-    best = gain.argmax(2)
-    top = np.take_along_axis(gain, best[:, :, None], 2)[:, :, 0]
+    best, top = np.zeros((len(trees.feature), nodes), np.int64), np.full((len(trees.feature), nodes), -1.0)
+    some = lambda x: np.maximum(x, 1e-300)
+    for sums in parts:
+        if not first:
+            n, total = np.moveaxis(sums[:, :, 0].sum(2), -1, 0)
+            trees.value[:, nodes - 1 : 2 * nodes - 1] = total / some(n)
+        left = np.cumsum(sums, 3)[:, :, :, :-1]
+        n_left, total_left = left[..., 0], left[..., 1]
+        n_right, total_right = n[:, :, None, None] - n_left, total[:, :, None, None] - total_left
+        gain = (total_left**2 / some(n_left) + total_right**2 / some(n_right) - (total**2 / some(n))[:, :, None, None]) / some(n)[:, :, None, None]
+        features = slice(first, first + sums.shape[2])
+        allowed = (n_left >= least) & (n_right >= least) & drawn[:, None, features, None] & (rules.depth > level)[:, None, None, None]
+        gain = np.where(allowed, gain, -1.0).reshape(*top.shape, -1)
+        at = gain.argmax(2)
+        found = np.take_along_axis(gain, at[:, :, None], 2)[:, :, 0]
+        best = np.where(found > top, first * (BINS - 1) + at, best)
+        top = np.maximum(found, top)
+        first = features.stop
     split = (top > 1e-12) & (top >= rules.least_gain[:, None])
-    trees.feature[:, first : first + nodes] = np.where(split, best // (BINS - 1), -1)
-    trees.cut[:, first : first + nodes] = best % (BINS - 1)
+    trees.feature[:, nodes - 1 : 2 * nodes - 1] = np.where(split, best // (BINS - 1), -1)
+    trees.cut[:, nodes - 1 : 2 * nodes - 1] = best % (BINS - 1)
+
+
+def rows_of(lists: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists of numbers as one row each."""
+    return pa.compute.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
 def bin_limits(rows: DataFrame, column: str) -> list[np.ndarray]:
@@ -111,7 +128,7 @@ def bin_limits(rows: DataFrame, column: str) -> list[np.ndarray]:
     They are learned from at most SAMPLE_ROWS rows, drawn by a hash of the values.
     """
     drawn = rows.select(column).orderBy(F.xxhash64(column), column).limit(SAMPLE_ROWS).toArrow().column(0)
-    x = np.array(drawn.to_pylist(), np.float64).reshape(len(drawn), -1)
+    x = rows_of(drawn)
     limits = []
     for values in x.T:
         distinct, times = np.unique(values, return_counts=True)
@@ -135,7 +152,7 @@ def packed_folds(folds: list[tuple[int, DataFrame, DataFrame]], column: str = "x
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("position")
         number = table.column("fold")[0].as_py()
-        x = np.array(table.column("x").to_pylist(), np.float64).reshape(table.num_rows, -1)
+        x = rows_of(table.column("x"))
         # without features there is one constant column, on which nothing can be split
         columns = [np.searchsorted(limit, v) for limit, v in zip(limits[number], x.T, strict=True)] or [np.zeros(table.num_rows)]
         binary = lambda values, kind: pa.array([np.ascontiguousarray(values, kind).tobytes()], pa.binary())
@@ -158,7 +175,7 @@ class Block:
         self.value = np.frombuffer(row["value"], np.float64)
         self.held_out = np.frombuffer(row["held_out"], bool)
         self.place = np.frombuffer(row["place"], np.int64)
-        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(row["rows"], -1).astype(np.int64)
+        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(row["rows"], -1)
 
     def squared_errors(self, predicted: np.ndarray) -> list[list[float]]:
         """Per candidate: squared error and number of the train rows, then of the test rows."""
@@ -179,12 +196,12 @@ class Boosting:
         self.rules = Rules(get("max_depth"), get("min_child_weight"), get("gamma"), get("subsample"), get("colsample_bytree"))
         self.step, self.depth, self.seed = get("step_size")[:, None], int(self.rules.depth.max()), seed
 
-    def sums(self, block: Block, predicted: np.ndarray, trees: Trees, level: int, round_: int) -> np.ndarray:
+    def sums(self, block: Block, predicted: np.ndarray, trees: Trees, level: int, round_: int) -> Iterator[np.ndarray]:
         drawn = (uniform(block.place, self.seed + round_) < self.rules.row_share[:, None]) & ~block.held_out
         return level_sums(trees, level, block.bins, (2.0 if round_ else 1.0) * (block.value - predicted), drawn.astype(np.float64))
 
-    def choose(self, trees: Trees, level: int, sums: np.ndarray, round_: int) -> None:
-        choose_splits(trees, level, sums, self.rules, self.seed + round_)
+    def choose(self, trees: Trees, level: int, parts: Iterable[np.ndarray], width: int, round_: int) -> None:
+        choose_splits(trees, level, parts, width, self.rules, self.seed + round_)
 
     def add(self, block: Block, predicted: np.ndarray, trees: Trees, round_: int) -> np.ndarray:
         return predicted + (self.step if round_ else 1.0) * trees.predict(block.bins, self.depth)
@@ -194,7 +211,7 @@ class Boosting:
         for round_ in range(rounds):
             trees = Trees.empty(len(self.step), self.depth)
             for level in range(self.depth + 1):
-                self.choose(trees, level, self.sums(block, predicted, trees, level, round_), round_)
+                self.choose(trees, level, self.sums(block, predicted, trees, level, round_), block.bins.shape[1], round_)
             predicted = self.add(block, predicted, trees, round_)
         return predicted
 
@@ -252,14 +269,16 @@ def _fit_many_blocks(units: DataFrame, models: list[Boosting], folds: list[int],
                 model, block, predicted = current(row, grown)
                 if level > model.depth:
                     continue
-                sums = model.sums(block, predicted, growing[row["fold"], row["part"]], level, round_)
+                sums = np.concatenate(list(model.sums(block, predicted, growing[row["fold"], row["part"]], level, round_)), 2)
                 yield pa.RecordBatch.from_arrays([pa.array([row["fold"]], pa.int32()), pa.array([row["part"]], pa.int32()), pa.array([sums.tobytes()], pa.binary())], ["fold", "part", "sums"])
 
         def choose(table: pa.Table) -> pa.Table:
             key = table.column("fold")[0].as_py(), table.column("part")[0].as_py()
             model, trees = models[key[1]], growing[key]
             sums = sum(np.frombuffer(x.as_py(), np.float64) for x in table.column("sums"))
-            model.choose(trees, level, sums.reshape(len(model.step), 2**level, -1, BINS, 2), round_)
+            sums = sums.reshape(len(model.step), 2**level, -1, BINS, 2)
+            together, width = max(1, CELLS // (len(model.step) * 2**level * BINS)), sums.shape[2]
+            model.choose(trees, level, (sums[:, :, k : k + together] for k in range(0, width, together)), width, round_)
             parts = {name: pa.array([getattr(trees, name).tobytes()], pa.binary()) for name in ("feature", "cut", "value")}
             return pa.table({"fold": pa.array([key[0]], pa.int32()), "part": pa.array([key[1]], pa.int32()), **parts})
 
@@ -313,7 +332,7 @@ def forest_errors(blocks: DataFrame, trees: int, depth: int, seed: int = 42) ->
                 weight = np.searchsorted(times, uniform(block.place, seed + k)) * ~block.held_out
                 tree = Trees.empty(1, depth)
                 for level in range(depth + 1):
-                    choose_splits(tree, level, level_sums(tree, level, block.bins, block.value[None], weight[None].astype(np.float64)), rules, seed)
+                    choose_splits(tree, level, level_sums(tree, level, block.bins, block.value[None], weight[None].astype(np.float64)), block.bins.shape[1], rules, seed)
                 total += np.concatenate([tree.predict(block.bins, d) for d in range(depth + 1)])
                 errors += block.squared_errors(total / (k + 1))
             yield _errors({**row, "part": 0}, errors)

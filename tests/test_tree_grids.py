@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.functions import array_to_vector
@@ -60,3 +62,25 @@ def test_a_fold_without_features_predicts_the_mean(rows):
     none = rows.withColumn("x_sel", F.expr("cast(array() as array<double>)"))
     (train, _), = tree_grids.boosted_errors(tree_grids.packed_folds([(0, none, none)]), [PLAIN], rounds=3).values()
     assert train == pytest.approx(rows.agg(F.var_pop("value")).first()[0])
+
+
+def test_memory_does_not_grow_with_the_number_of_features(monkeypatch):
+    """Splits are sought in a few features at a time; how many makes no difference to the tree."""
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, tree_grids.BINS, (3000, 400)).astype(np.uint8)
+    value = bins[None, :, 7] + 2.0 * bins[None, :, 399] + rng.normal(size=3000)
+    rules = tree_grids.Rules(np.array([8]), np.ones(1), np.zeros(1), np.ones(1), np.ones(1))
+
+    def grow():
+        tree = tree_grids.Trees.empty(1, 8)
+        for level in range(9):
+            tree_grids.choose_splits(tree, level, tree_grids.level_sums(tree, level, bins, value, np.ones((1, 3000))), 400, rules, 1)
+        return tree
+
+    tracemalloc.start()
+    tree = grow()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    monkeypatch.setattr(tree_grids, "CELLS", 50_000)
+    assert all(np.array_equal(getattr(tree, name), getattr(grow(), name)) for name in ("feature", "cut", "value"))
