@@ -1,10 +1,14 @@
 """Scores texts with a hashed maximum-entropy model learned from the collection itself.
 
-The probability of a token is factored: first its class, by a softmax over hashed features of the
-two tokens before it (the last one, the one before with the last one skipped, and both), then
-the token within its class by its count. Frequent words are classes of their own; the others are
-classed by their ending. A context is a pair of classes, so the training data reduces to one table
-of class counts by context. Spark keeps that table; every gradient update is one distributed pass.
+The probability of a token is factored: first its class, then the token within its class by its
+count. Frequent words are classes of their own; the others are classed by their ending. The class
+depends on the words before it, by features of two kinds:
+
+* n-grams and skip pairs of words: the last word, the last two, and the last word with the one
+  three back. They have weights of their own for every word sequence of the collection. All of them
+  hold the last word, so each bucket of last words learns its part of the weights by itself.
+* classes of the last two words, for sequences that were never seen. These features reduce the
+  collection to one table of class counts; every gradient update is one distributed pass over it.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import chunks
-from panelcast.llm.spans import Words, slices
+from panelcast.llm.memory import lean_groups
+from panelcast.llm.spans import Words, mix, slices
 from panelcast.session import materialize
 
 ENDINGS = 32
@@ -28,20 +33,29 @@ SIDE = CLASSES + 1
 FEATURES = 2048
 END = np.uint64(0xC2B2AE3D27D4EB40)
 _ENDING = np.uint64(ENDINGS - 1)
+LEVELS = 6  # yes-or-no decisions that lead to one of the classes
+PRIOR = 2.0  # pull of a word weight towards zero, in observations
+TOGETHER = 1 << 16  # occurrences of last words whose weights are learned together
+HISTORY = np.dtype([("word", "<u8"), ("times", "<u4"), ("one", "u1")])
 
 
 class Tokens:
     """Token hashes of a column of texts, each text closed by END. The low bits of a hash give the word's ending."""
 
     def __init__(self, texts: pa.ChunkedArray | pa.Array):
-        words = Words(texts, lower=True)
-        last = words.data[words.end - 1].astype(np.uint64)
-        second = np.where(words.end - words.start > 1, words.data[words.end - 2], 0).astype(np.uint64)
-        ending = (last * np.uint64(37) + second * np.uint64(101)) >> np.uint64(2)
-        self.per_row = words.per_row + 1
+        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+        hashes, per_row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for part in slices(pa.record_batch([texts], ["text"]), 0, 1 << 18):
+            words = Words(part.column(0), lower=True)
+            last = words.data[words.end - 1].astype(np.uint64)
+            second = np.where(words.end - words.start > 1, words.data[words.end - 2], 0).astype(np.uint64)
+            ending = (last * np.uint64(37) + second * np.uint64(101)) >> np.uint64(2)
+            found = np.full(len(words.start) + part.num_rows, END, np.uint64)
+            found[np.arange(len(words.start)) + words.row] = words.hash & ~_ENDING | ending & _ENDING
+            hashes.append(found)
+            per_row.append(words.per_row + 1)
+        self.per_row, self.hash = np.concatenate(per_row), np.concatenate(hashes)
         self.first = np.concatenate([[0], np.cumsum(self.per_row)])
-        self.hash = np.full(self.first[-1], END, np.uint64)
-        self.hash[np.arange(len(words.start)) + words.row] = words.hash & ~_ENDING | ending & _ENDING
 
     def contexts(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token, and the number of the context before it. own: sorted hashes of words with a class of their own."""
@@ -161,48 +175,173 @@ def train(docs: DataFrame, own: np.ndarray, tokens: np.ndarray, updates: int) ->
     return weights
 
 
-def score_texts(docs: DataFrame, held_out: Column, updates: int = 20, chunk_bytes: int = 4 << 20) -> DataFrame:
+class Histories:
+    """The tokens of a chunk by the word before each, in the order of the buckets that learn from them.
+
+    Before a text stands the END of another, so each token is the last word of exactly one history.
+    The histories of a very frequent last word are dealt out by the two words before it; each
+    part has weights of its own. frequent: hashes of those words, sorted, and their counts.
+    """
+
+    def __init__(self, t: Tokens, own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], n: int):
+        padded = np.concatenate([[END] * 3, t.hash])
+        last, two, three = padded[2:-1].copy(), padded[1:-2].copy(), padded[:-3].copy()
+        first = t.first[:-1]
+        two[first] = three[first] = END
+        three[first[t.per_row > 1] + 1] = END
+        self.kind, self.context = t.contexts(own)
+        self.two, self.three = two, three
+        hashes, counts = frequent
+        self.split, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, last), len(hashes) - 1)
+            self.split = np.flatnonzero(hashes[at] == last)
+            self.count = counts[at[self.split]]
+            part = mix(two[self.split] + three[self.split] * np.uint64(5)) % (self.count // TOGETHER + 1).astype(np.uint64)
+            last[self.split] = mix(last[self.split] + part)
+        words, which, times = np.unique(last, return_inverse=True, return_counts=True)
+        bucket = chunks.bucket_of(words, n)
+        by = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(by), np.int64)
+        rank[by] = np.arange(len(by))
+        self.order = np.argsort(rank[which], kind="stable")
+        self.times = times[by]
+        begin = np.cumsum(self.times) - self.times
+        self.words = np.empty(len(by), HISTORY)
+        self.words["word"], self.words["times"], self.words["one"] = words[by], self.times, self.context[self.order[begin]] % SIDE
+        self.buckets, cut = np.unique(bucket[by], return_index=True)
+        self.cut = np.append(cut, len(by))
+
+    def packed(self, chunk: int, learn: np.ndarray) -> pa.Table:
+        """One row per bucket: its last words, and 32 bits per token: class, whether to learn from it, and the words further back."""
+        two = self.context // SIDE | (self.two >> np.uint64(20) & np.uint64(127)).astype(np.int64) << 6
+        three = (self.three >> np.uint64(20) & np.uint64(4095)).astype(np.int64)
+        tokens = (self.kind | learn.astype(np.int64) << 6 | two << 7 | three << 20).astype(np.uint32)[self.order]
+        ends = np.append(0, np.cumsum(self.times))[self.cut]
+        return chunks.answer_rows(np.full(len(self.buckets), chunk), self.buckets, chunks.cut_up(self.words, self.cut), chunks.cut_up(tokens, ends))
+
+    def returned(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, how often it was learned from, and the log10 probability of its class."""
+        answers = answers.sort_by("bucket")
+        count, score = np.empty(len(self.order), np.int64), np.empty(len(self.order))
+        count[self.order] = np.repeat(chunks.unpacked(answers, "keys", np.uint32)[0], self.times)
+        count[self.split] = self.count
+        score[self.order] = chunks.unpacked(answers, "more", np.float16)[0]
+        return np.roll(count, -1), score
+
+
+def decisions(by_class: np.ndarray) -> list[np.ndarray]:
+    """For each level of decisions, the log odds of the upper half of the classes left, by context and decision."""
+    p = np.pad(np.exp(by_class), ((0, 0), (0, 2**LEVELS - CLASSES))) + 1e-12
+    halves = [p.reshape(len(p), 2**level, 2, -1).sum(3) for level in range(LEVELS)]
+    return [np.log(h[:, :, 1] / h[:, :, 0]) for h in halves]
+
+
+def fit_words(word: np.ndarray, context: np.ndarray, token: np.ndarray, times: np.ndarray, odds: list[np.ndarray], updates: int) -> np.ndarray:
+    """Learn the weights of all word features of some last words; returns each token's log probability of its class.
+
+    Every decision is a logistic regression with three weights per token, found by their hash in a
+    table that grows with the number of tokens. An update bounds the curvature from above, so it never
+    lowers the likelihood (less the pull of the prior).
+    """
+    kind, learned = (token & 63).astype(np.int64), times * (token >> 6 & 1)
+    two, three = (token >> 7 & 8191).astype(np.uint64), (token >> 20).astype(np.uint64)
+    features = np.concatenate([word, mix(word + two + np.uint64(1)), mix(word + three + np.uint64(1 << 13))])
+    bits = int(4 * len(word)).bit_length()
+    learn = np.flatnonzero(learned)
+    learned = learned[learn].astype(np.float64)
+    total = np.zeros(len(word))
+    for level in range(LEVELS):
+        node = kind >> (LEVELS - level)
+        upper = kind >> (LEVELS - 1 - level) & 1
+        slots = ((features + np.tile(node.astype(np.uint64), 3)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64).reshape(3, -1)
+        used = np.zeros(1 << bits, bool)
+        used[slots[:, learn]] = True
+        # weights that are learned stand first and close together; all others stay 0
+        place = np.where(used, np.cumsum(used), 0)
+        slots = place[slots]
+        last, pair, skip = (s[learn] for s in slots)
+        count = int(used.sum()) + 1
+        sums = lambda x: np.bincount(last, x, count) + np.bincount(pair, x, count) + np.bincount(skip, x, count)
+        weights, step = np.zeros(count), 1 / (0.75 * sums(learned) + PRIOR)
+        start = odds[level][context, node]
+        first, right = start[learn], upper[learn]
+        for _ in range(updates):
+            missing = learned * (right - 1 / (1 + np.exp(-first - weights[last] - weights[pair] - weights[skip])))
+            weights += step * (sums(missing) - PRIOR * weights)
+        total -= np.logaddexp(0, (1 - 2 * upper) * (start + weights[slots].sum(0)))
+    return total
+
+
+def learn_words(table: pa.Table, odds: list[np.ndarray], updates: int) -> pa.Table:
+    """Learn the word features of one bucket of last words. Returns the count of each and the log10 probability of each token's class."""
+    table = table.sort_by("chunk")
+    told, words_per_row = chunks.unpacked(table, "keys", HISTORY)
+    token, tokens_per_row = chunks.unpacked(table, "more", np.uint32)
+    words, index, which = np.unique(told["word"], return_index=True, return_inverse=True)
+    of = np.repeat(which, told["times"])
+    counts = np.bincount(of, token >> 6 & 1, len(words))
+    # equal tokens after equal words are learned as one
+    different, same, times = np.unique(of.astype(np.uint64) << np.uint64(32) | token, return_inverse=True, return_counts=True)
+    of, token = (different >> np.uint64(32)).astype(np.int64), (different & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    context = (token >> 7 & 63) * SIDE + told["one"][index][of]
+    ends = np.cumsum(np.bincount(of, minlength=len(words)))
+    cut = np.append(0, ends[np.append(np.diff(ends // TOGETHER) > 0, True)]) if len(ends) else [0]
+    found = [fit_words(words[of[a:b]], context[a:b], token[a:b], times[a:b], odds, updates) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+    scores = (np.concatenate([np.zeros(0), *found]) / np.log(10)).astype(np.float16)[same]
+    cuts = [np.append(0, np.cumsum(k)) for k in (words_per_row, tokens_per_row)]
+    counts = np.minimum(counts, 2**32 - 1).astype(np.uint32)[which]
+    return chunks.answer_rows(table.column("chunk").to_numpy(), table.column("bucket").to_numpy(), chunks.cut_up(counts, cuts[0]), chunks.cut_up(scores, cuts[1]))
+
+
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (sorted) and counts of the words that are too frequent to be learned together."""
+
+    def pick(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for hashes, times in zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True):
+                h, c = np.frombuffer(hashes, np.int64), np.frombuffer(times, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(h[c > TOGETHER]), pa.array(c[c > TOGETHER])], ["h", "c"])
+
+    rows = counts.select("keys", "more").mapInArrow(pick, "h long, c long").collect()
+    hashes, times = np.array([r.h for r in rows], np.int64).view(np.uint64), np.array([r.c for r in rows], np.int64)
+    order = np.argsort(hashes)
+    return hashes[order], times[order]
+
+
+def score_texts(docs: DataFrame, held_out: Column, updates: int = 20, chunk_bytes: int = 8 << 20, word_updates: int = 6) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     base_score is the smoothed unigram log10 probability of the text, score the model's. Both learn
     from all documents that are not held out. A null or blank text is the end token alone. A document
     whose held_out is null counts as not held out. Repeated rows each give a row; an empty table
-    gives an empty result.
+    gives an empty result. The class features take `updates` gradient updates, the word features `word_updates`.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     dealt, n = chunks.in_chunks(docs, chunk_bytes, keep_row=True)
     learned = docs.where(~F.col("held_out"))
     counts = materialize(count_words(learned, n))
     own, tokens, words = summary(counts)
+    frequent = frequent_words(counts)
     train_tokens, distinct = int(tokens.sum()), int(words.sum())
-    by_class = log_probabilities(train(learned, own, tokens, updates)) / np.log(10)
+    odds = decisions(log_probabilities(train(learned, own, tokens, updates)))
     in_class = np.log10(tokens + 0.5 * (words + 1))
 
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
-        known = np.unique(Tokens(chunks.in_order(table).column("text")).hash)
-        return chunks.packed(key[0].as_py(), known, n, known)
-
-    def look_up(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        keys, sizes = chunks.unpacked(asked, "keys", np.uint64)
-        known, times = chunks.unpacked(counted, "keys", np.uint64)[0], chunks.unpacked(counted, "more", np.int64)[0]
-        found = np.zeros(len(keys), np.int64)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            found = np.where(known[at] == keys, times[at], 0)
-        return chunks.answer_rows(asked.column("chunk").to_numpy(), asked.column("bucket").to_numpy(), chunks.cut_up(found, np.concatenate([[0], np.cumsum(sizes)])))
+    def send(key: tuple, table: pa.Table) -> pa.Table:
+        table = chunks.in_order(table)
+        t = Tokens(table.column("text"))
+        learn = ~pa.compute.struct_field(table.column("row"), "held_out").to_numpy()
+        return Histories(t, own, frequent, n).packed(key[0].as_py(), np.repeat(learn, t.per_row))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         t = Tokens(table.column("text"))
-        known, which = np.unique(t.hash, return_inverse=True)
-        times = np.zeros(len(known), np.int64)
-        times[np.argsort(chunks.bucket_of(known, n), kind="stable")] = chunks.unpacked(answers.sort_by("bucket"), "keys", np.int64)[0]
-        kind, context = t.contexts(own)
-        count = times[which]
+        histories = Histories(t, own, frequent, n)
+        count, by_history = histories.returned(answers)
         within = np.log10(count + 0.5)
-        first = t.first[:-1]
+        first, kind = t.first[:-1], histories.kind
         base = np.add.reduceat(within, first) - t.per_row * np.log10(train_tokens + 0.5 * (distinct + 1))
-        full = np.add.reduceat(by_class[context, kind] + np.where(kind < ENDINGS, within - in_class[kind], 0.0), first)
+        full = np.add.reduceat(by_history + np.where(kind < ENDINGS, within - in_class[kind], 0.0), first)
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
@@ -216,14 +355,10 @@ def score_texts(docs: DataFrame, held_out: Column, updates: int = 20, chunk_byte
         )
 
     grouped = dealt.groupBy("chunk")
-    asked = grouped.applyInArrow(ask, chunks.ANSWER)
-
-    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        return look_up(asked, counted) if asked.num_rows else chunks.answer_rows([], [], pa.array([], pa.binary()))
-
-    answers = asked.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(answer, chunks.ANSWER)
+    told = grouped.applyInArrow(lean_groups(send), chunks.ANSWER)
+    answers = told.groupBy("bucket").applyInArrow(lean_groups(lambda table: learn_words(table, odds, word_updates)), chunks.ANSWER)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return grouped.cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
+    return grouped.cogroup(answers.groupBy("chunk")).applyInArrow(lean_groups(score), schema)
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,3 +54,21 @@ def test_probabilities_sum_to_one(spark, rows):
 def test_takes_an_empty_table(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").limit(0)
     assert language_model.score_texts(docs, F.lit(False)).count() == 0
+
+
+def test_the_words_before_decide_and_not_only_their_endings(spark):
+    """Made-up texts: which of two frequent words follows depends on a word that shares its ending with all others."""
+    rng = random.Random(5)
+    follow = {f"w{k}x{k * k}ing": rng.choice(["left", "right"]) for k in range(300)}
+    near = {(a, b): rng.choice(["up", "down"]) for a in ("red", "blue") for b in follow}
+    texts = []
+    for _ in range(1500):
+        words = []
+        for b in rng.sample(sorted(follow), 12):
+            a = rng.choice(["red", "blue"])
+            words += [a, b, follow[b], near[a, b]]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned, alone = (language_model.score_texts(docs, F.col("doc_id") % 5 == 1, chunk_bytes=200_000, word_updates=k).where("held_out").agg(F.sum("score")).first()[0] for k in (6, 0))
+    # each of the 12 left-or-right choices in a text costs log10(2) to a model that knows only endings
+    assert learned - alone > 0.8 * 300 * 12 * math.log10(2)
