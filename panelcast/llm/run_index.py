@@ -22,7 +22,10 @@ def suffix_order(text: np.ndarray, end: np.ndarray, part: np.ndarray) -> np.ndar
     for k in range(_FIRST):
         key = key << np.uint64(9) | np.where(place + k < end, padded[k : k + n], 0).astype(np.uint64)
     tie = np.where(place + _FIRST > end, part + 1, 0)
-    order = np.lexsort((tie, key))
+    order = np.argsort(key)
+    # suffixes with equal keys that end within them are in order of their parts, which is that of their places
+    short = np.flatnonzero(tie[order])
+    order[short] = order[short][np.lexsort((order[short], key[order[short]]))]
     fresh = np.ones(n, bool)
     fresh[1:] = (key[order][1:] != key[order][:-1]) | (tie[order][1:] != tie[order][:-1])
     rank = np.zeros(n + 1, np.int64)

@@ -51,18 +51,49 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    p = np.full(n + 1, base, np.uint64)
-    p[0] = 1
-    return np.multiply.accumulate(p)
+class Spans:
+    """Hashes of any spans of the same values; equal content gives equal hashes wherever it lies."""
+
+    def __init__(self, values: np.ndarray, base: int = _BYTE_BASE):
+        self.back = _Powers(pow(base, -1, 1 << 64), len(values))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        terms = values.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= _Powers(base, len(values)).first(len(values))
+        np.cumsum(terms, out=self.sums[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of values[start:end] for each pair."""
+        return mix((self.sums[end] - self.sums[start]) * self.back.at(start) + (end - start).astype(np.uint64))
+
+    def every(self, n: int) -> np.ndarray:
+        """The hash of each run of n values, by its first place."""
+        found = self.sums[n:] - self.sums[: max(0, len(self.sums) - n)]
+        return mix(found * self.back.first(len(found)) + np.uint64(n))
+
+
+class _Powers:
+    """The first n powers of a number, as products of two short tables."""
+
+    def __init__(self, base: int, n: int):
+        self.low, self.high = self._row(base, 1024), self._row(pow(base, 1024, 1 << 64), n // 1024 + 1)
+
+    @staticmethod
+    def _row(base: int, n: int) -> np.ndarray:
+        p = np.full(n, base, np.uint64)
+        p[0] = 1
+        return np.multiply.accumulate(p)
+
+    def first(self, n: int) -> np.ndarray:
+        return (self.high[:, None] * self.low).reshape(-1)[:n]
+
+    def at(self, place: np.ndarray) -> np.ndarray:
+        return self.high[place >> 10] * self.low[place & 1023]
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = _BYTE_BASE) -> np.ndarray:
     """A hash of values[start:end] for each pair; equal content gives equal hashes wherever it lies."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers(base, len(values))[:-1], out=sums[1:])
-    back = _powers(pow(base, -1, 1 << 64), len(values))
-    return mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
+    return Spans(values, base).between(start, end)
 
 
 class Words:

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import chunks
 from panelcast.llm.run_index import longest_elsewhere
-from panelcast.llm.spans import covered, span_hashes, text_bytes
+from panelcast.llm.spans import Spans, covered, text_bytes
 
 LENGTH = 200
 _GRAM = 20
+_PART = 1 << 18
 _PLACE = np.uint64(0xFFFFFFFF)
 
 
@@ -30,23 +31,30 @@ class Fragments:
 
     def __init__(self, texts: pa.ChunkedArray | pa.Array, length: int):
         self.data, self.offsets = text_bytes(texts)
-        n, grams = len(self.data), length - _GRAM + 1
-        ends = np.repeat(self.offsets[1:], np.diff(self.offsets))
+        # fragments lie within one text, so a few texts at a time give the same ones, from arrays that stay in the cache
+        part = self.offsets[:-1] // _PART
+        cut = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        found = [self._cut(self.offsets[a : b + 1], length) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+        self.first, self.last, anchors, contents = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.contents, index, self.which, times = np.unique(contents & ~np.uint64(1), return_index=True, return_inverse=True, return_counts=True)
+        self.anchors, self.twice, self.example = anchors[index], times > 1, index
+
+    def _cut(self, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First and last string start, anchor hash and content hash of the fragments of some neighbouring texts."""
+        n, grams = offsets[-1] - offsets[0], length - _GRAM + 1
+        ends = np.repeat(offsets[1:] - offsets[0], np.diff(offsets))
         starts = np.flatnonzero(np.arange(n) + length <= ends)
-        at = np.arange(max(0, n - _GRAM + 1))
-        gram = span_hashes(self.data, at, at + _GRAM)
-        least, width = gram & ~_PLACE | at.astype(np.uint64), 1
+        spans = Spans(self.data[offsets[0] : offsets[-1]])
+        gram = spans.every(_GRAM)
+        least, width = gram & ~_PLACE | np.arange(len(gram)).astype(np.uint64), 1
         while 2 * width <= grams:
             least = np.minimum(least[: len(least) - width], least[width:]) if len(least) > width else least[:0]
             width *= 2
         anchor = (np.minimum(least[starts], least[starts + grams - width]) & _PLACE).astype(np.int64) if len(starts) else starts
         new = np.ones(len(starts), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
-        self.first = starts[new]
-        self.last = starts[np.append(new[1:], True)] if len(starts) else starts
-        anchors, contents = gram[anchor[new]], span_hashes(self.data, self.first, self.last + length)
-        self.contents, index, self.which, times = np.unique(contents & ~np.uint64(1), return_index=True, return_inverse=True, return_counts=True)
-        self.anchors, self.twice, self.example = anchors[index], times > 1, index
+        first, last = starts[new], starts[np.append(new[1:], True)] if len(starts) else starts
+        return first + offsets[0], last + offsets[0], gram[anchor[new]], spans.between(first, last + length)
 
 
 def _returned(table: pa.Table, hashes: np.ndarray, n: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from panelcast.llm import run_index, suffix_dedup
+from panelcast.llm.spans import Spans, span_hashes
 
 
 def brute_force(rows, length):
@@ -54,3 +55,11 @@ def test_matches_brute_force(spark, chunk_bytes):
     got = suffix_dedup.remove_repeated_strings(docs, chunk_bytes=chunk_bytes).drop("kept")
     assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows, 200)
     assert suffix_dedup.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_hashes_of_all_grams_are_those_of_single_spans():
+    values = np.frombuffer(random.Random(6).randbytes(3000), np.uint8)
+    spans, at = Spans(values), np.arange(2981)
+    assert np.array_equal(spans.every(20), spans.between(at, at + 20))
+    assert np.array_equal(spans.every(20), span_hashes(np.append(values[:1], values), at + 1, at + 21))
+    assert not len(Spans(values[:5]).every(20))
